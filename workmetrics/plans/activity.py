@@ -35,6 +35,7 @@ def activity_intervals(
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
     history_days: int = policy.STATUS_HISTORY_DAYS,
+    keep_id: bool = False,
 ) -> DataFrame:
     """The period's activity intervals keyed by agent, with missing statuses filled.
 
@@ -79,6 +80,7 @@ def activity_intervals(
         "status",
         "channel",
         "active_jobs",
+        *(["interval_id"] if keep_id else []),
     )
 
 
