@@ -197,7 +197,7 @@ def asof_fill(
         .join(carry, ["_k", "_b"], "left")
         .select("_k", "_ts", F.coalesce("_within", "_carry").alias(out))
     )
-    cond = (events[key] == filled["_k"]) & (events[event_ts] == filled["_ts"])
+    cond = (F.col(key) == F.col("_k")) & (F.col(event_ts) == F.col("_ts"))
     return events.join(filled, cond, "left").drop("_k", "_ts")
 
 

@@ -138,8 +138,10 @@ def drop_matching(facts: DataFrame, rules: DataFrame, cond: Column, date: str =
     """Facts that no rule matches (a left anti join, so a NULL condition keeps the row)."""
     side, extra = _rule_side(rules, facts, date)
     f = _with_month(facts, date, extra)
-    c = cond if not extra else cond & (f["_rule_month"] == side["_rule_month"])
-    out = f.join(side, c, "left_anti")
+    if extra:
+        side = side.withColumnRenamed("_rule_month", "_rm")
+        cond = cond & (F.col("_rule_month") == F.col("_rm"))
+    out = f.join(side, cond, "left_anti")
     return out.drop("_rule_month") if extra else out
 
 
@@ -158,9 +160,11 @@ def flag_matching(facts: DataFrame, rules: DataFrame, cond: Column, flag: str, d
     """Adds a boolean ``flag``: whether any rule matches the row (rows are not duplicated)."""
     side, extra = _rule_side(rules, facts, date)
     f = _with_month(facts, date, extra)
-    c = cond if not extra else cond & (f["_rule_month"] == side["_rule_month"])
-    hit = f.join(side, c, "left_semi").withColumn(flag, F.lit(True))
-    miss = f.join(side, c, "left_anti").withColumn(flag, F.lit(False))
+    if extra:
+        side = side.withColumnRenamed("_rule_month", "_rm")
+        cond = cond & (F.col("_rule_month") == F.col("_rm"))
+    hit = f.join(side, cond, "left_semi").withColumn(flag, F.lit(True))
+    miss = f.join(side, cond, "left_anti").withColumn(flag, F.lit(False))
     out = hit.unionByName(miss)
     return out.drop("_rule_month") if extra else out
 

@@ -47,14 +47,15 @@ def occupancy_units(occupied_slots: DataFrame, bench: DataFrame) -> DataFrame:
         F.when(is_content, F.lit(None).cast("string")).otherwise(F.col("shift")).alias("shift"),
         F.trunc("date", "month").alias("benchmark_month"),
     ).distinct()
-    b = bench.select(F.col("month").alias("benchmark_month"), F.col("district").alias("_d"), F.col("shift").alias("_s"), "benchmark")
+    b = bench.select(F.col("month").alias("_bmm"), F.col("district").alias("_d"), F.col("shift").alias("_s"), "benchmark")
     return units.join(
         b,
-        (units["benchmark_month"] == b["benchmark_month"]) & units["district"].eqNullSafe(b["_d"]) & units["shift"].eqNullSafe(b["_s"]),
+        (F.col("benchmark_month") == F.col("_bmm")) & F.col("district").eqNullSafe(F.col("_d"))
+        & F.col("shift").eqNullSafe(F.col("_s")),
         "inner",
     ).select(
         F.concat_ws("|", F.lit("occupancy"), F.coalesce("shift", F.lit(""))).alias("job_key"),
-        "squad", "district", "manager", "team", units["benchmark_month"], "benchmark",
+        "squad", "district", "manager", "team", "benchmark_month", "benchmark",
     )
 
 

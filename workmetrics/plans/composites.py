@@ -228,7 +228,7 @@ def newcomer_ratio(
         F.col("agent").alias("_ta"), F.col("snapshot_month").alias("_tm"), "last_change_date"
     )
     b = base.withColumn("_bm", F.trunc("date_reference", "month"))
-    j = b.join(tenure, (b["agent"] == tenure["_ta"]) & (b["_bm"] == tenure["_tm"]), "left")
+    j = b.join(tenure, (F.col("agent") == F.col("_ta")) & (F.col("_bm") == F.col("_tm")), "left")
     change_m = F.trunc("last_change_date", "month")
     newcomer = F.coalesce(
         (F.col("_bm") >= change_m) & (F.col("_bm") < F.add_months(change_m, months)), F.lit(False)

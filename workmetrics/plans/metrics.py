@@ -265,7 +265,8 @@ def attach_occupancy_benchmark(slots: DataFrame, bench: DataFrame) -> DataFrame:
         F.col("month").alias("_m"), F.col("district").alias("_d"), F.col("shift").alias("_s"), "benchmark"
     )
     cond = (
-        (s["_bm"] == b["_m"]) & s["district"].eqNullSafe(b["_d"]) & s["_bs"].eqNullSafe(b["_s"]) & s["_be"]
+        (F.col("_bm") == F.col("_m")) & F.col("district").eqNullSafe(F.col("_d")) & F.col("_bs").eqNullSafe(F.col("_s"))
+        & F.col("_be")
     )
     return s.join(b, cond, "left").drop("_bm", "_bs", "_be", "_m", "_d", "_s")
 

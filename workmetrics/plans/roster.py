@@ -78,7 +78,7 @@ def attach_roster(
         r = r.where(F.col("squad").isNotNull())
     rcols = [c for c in r.columns if c not in ("_rmonth", "_ragent")]
     f = facts.drop(*[c for c in rcols if c in facts.columns]).withColumn("_fmonth", month)
-    out = f.join(r, (f["agent"] == r["_ragent"]) & (f["_fmonth"] == r["_rmonth"]), how)
+    out = f.join(r, (F.col("agent") == F.col("_ragent")) & (F.col("_fmonth") == F.col("_rmonth")), how)
     return out.drop("_fmonth", "_rmonth", "_ragent")
 
 
@@ -144,7 +144,7 @@ def attach_validity(facts: DataFrame, ranges: DataFrame, date_col: str = "date")
         F.col("agent").alias("_va"), F.col("month").alias("_vm"), F.col("squad").alias("valid_squad")
     )
     f = facts.withColumn("_fm", F.trunc(F.col(date_col), "month"))
-    return f.join(months, (f["agent"] == months["_va"]) & (f["_fm"] == months["_vm"]), "left").drop(
+    return f.join(months, (F.col("agent") == F.col("_va")) & (F.col("_fm") == F.col("_vm")), "left").drop(
         "_fm", "_va", "_vm"
     )
 
