@@ -484,10 +484,10 @@ def publish_run_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 # Table name -> (driving feed, its date column, builder returning the table, the table's date column).
 REBUILDS = {
-    "adherent_slots": ("slot_schedule", F.col("date"), lambda b: b.adherent_slots, "date"),
-    "job_facts": ("queue_job", F.col("date"), lambda b: b.job_facts, "date"),
-    "quality_facts": ("evaluation", F.to_date("created_at"), lambda b: b.quality_facts, "date"),
-    "nps_facts": ("nps_response", F.col("case_closed_date"), lambda b: b.nps_facts, "date"),
+    "adherent_slots": ("slot_schedule", lambda: F.col("date"), lambda b: b.adherent_slots, "date"),
+    "job_facts": ("queue_job", lambda: F.col("date"), lambda b: b.job_facts, "date"),
+    "quality_facts": ("evaluation", lambda: F.to_date("created_at"), lambda b: b.quality_facts, "date"),
+    "nps_facts": ("nps_response", lambda: F.col("case_closed_date"), lambda b: b.nps_facts, "date"),
 }
 
 
@@ -496,7 +496,7 @@ def rebuild_table(spark: SparkSession, base: str, table: str, start: dt.date | s
     feed, date_expr, builder, date_col = REBUILDS[table]
     b = Build(spark, base)
     if end is None:
-        end = resolve_period_end(getattr(b.feeds, feed), date_expr)
+        end = resolve_period_end(getattr(b.feeds, feed), date_expr())
     rows = builder(b).where(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     stored = published(spark, rows, f"rebuilt_{table}")
     n = stored.count()
@@ -510,7 +510,7 @@ def rebuild_to_latest(spark: SparkSession, base: str) -> DataFrame:
     """Rebuilds every slot, job, evaluation and NPS fact table from the first loaded day to the newest."""
     out = None
     for table, (feed, date_expr, _, _) in REBUILDS.items():
-        start = getattr(Feeds(spark, base), feed).agg(F.min(date_expr)).first()[0]
+        start = getattr(Feeds(spark, base), feed).agg(F.min(date_expr())).first()[0]
         r = rebuild_table(spark, base, table, start)
         out = r if out is None else out.unionByName(r)
     return out
