@@ -8,15 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, copies_share: Sequence[str] | None = None) -> DataFrame:
-    """Count exact repeated rows once.
+def distinct_rows(
+    df: DataFrame, copies_share: Sequence[str] | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Count exact repeated rows once, optionally keeping only ``columns``.
 
-    When the feed guarantees that rows equal in some id columns are copies,
-    de-duplicating on those ids is equivalent and cheaper (a hash aggregate
-    on a narrow key with map-side combine).
+    A whole-row distinct plans as a hash aggregate keyed on the row, with
+    map-side combine. When the feed guarantees that rows equal in some id
+    columns are copies, the ids are kept in the projection, so projecting
+    before the distinct never merges two different rows; projecting first
+    keeps wide text columns out of the shuffle.
     """
-    if copies_share:
-        return df.dropDuplicates(list(copies_share))
+    if columns is not None:
+        keep = list(dict.fromkeys([*(copies_share or ()), *columns]))
+        if not copies_share:
+            keep = list(df.columns)
+        df = df.select(*keep)
     return df.dropDuplicates()
 
 

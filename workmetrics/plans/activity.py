@@ -44,7 +44,10 @@ def activity_intervals(
     NULL raw status takes the latest earlier status change of the same login
     (an as-of join); changes older than ``end - history_days`` are ignored.
     """
-    iv = distinct_rows(intervals, ["interval_id"])
+    # Copies share an interval_id, so the latest-version choice below also removes them.
+    iv = intervals.select(
+        "interval_id", "actor_id", "event_ts", "next_event_ts", "raw_status", "channel", "active_jobs"
+    )
     hist = changes.select("actor_id", "changed_at", "change_id", norm("status").alias("status"))
     if start is not None and end is not None:
         d = F.to_date("event_ts")
