@@ -116,10 +116,27 @@ def rule_condition(
     return cond
 
 
+# Row counts of rule tables already checked, by (session, plan, input files).
+_CHECKED_ROWS: dict[tuple[str, int, tuple[str, ...]], int] = {}
+
+
+def rule_rows(rules: DataFrame) -> int:
+    """Row count of a rule table, counted once per session for the same plan over the same files.
+
+    Every metric applies a few rule tables derived from the same small feed;
+    counting each again would add one Spark job per rule application. A
+    rewritten feed has new files and so is counted again.
+    """
+    key = (rules.sparkSession.sparkContext.applicationId, rules.semanticHash(), tuple(sorted(rules.inputFiles())))
+    if key not in _CHECKED_ROWS:
+        _CHECKED_ROWS[key] = rules.count()
+    return _CHECKED_ROWS[key]
+
+
 def _rule_side(rules: DataFrame, facts: DataFrame, date: str) -> tuple[DataFrame, list[str]]:
     """The rule side of a join: broadcast when its size is within the limit,
     otherwise exploded per month and joined on the month as an equi key."""
-    n = rules.count()
+    n = rule_rows(rules)
     if n <= RULE_BROADCAST_LIMIT:
         return F.broadcast(rules), []
     months = facts.select(F.trunc(F.col(date), "month").alias("_rule_month")).distinct()

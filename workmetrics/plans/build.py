@@ -3,14 +3,19 @@
 ``Build(spark, base)`` reads each feed once and exposes every fact, metric
 and composite as a property; each property is computed on first use and the
 same DataFrame is reused by everything downstream. With ``materialize=True``
-the fact tables and agent metrics are checkpointed into the session's
-checkpoint folder so composite plans start from stored rows, not from the
-whole lineage.
+the tables that several later tables read are checkpointed into the
+session's checkpoint folder: the monthly roster, the job and occupied-slot
+facts, and every agent metric. Composite plans then start from stored rows,
+not from the whole lineage. A fact read by one metric only is not stored
+apart; it runs inside that metric's job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +31,19 @@ from workmetrics.sources.feeds import Feeds
 from workmetrics.sources.sinks import materialize
 
 
+# Stored tables in dependency order. Tables of one layer depend only on
+# earlier layers, so with ``materialize=True`` they are checkpointed as
+# concurrent Spark jobs instead of one after another.
+STORED_LAYERS: tuple[tuple[str, ...], ...] = (
+    ("roster",),
+    (
+        "job_facts_full", "occupied_slots_labelled", "sla_compliance", "adherence", "shrinkage",
+        "quality", "nps", "csat", "commendations",
+    ),
+    ("handle_time", "job_benchmarks", "normalized_occupancy"),
+)
+
+
 class Build:
     def __init__(
         self,
@@ -40,10 +58,26 @@ class Build:
         self.start = start
         self.end = end
         self.materialize = materialize
+        self._stored = False
+        self._store_lock = threading.Lock()
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.materialize else df
 
+    def store_layers(self, layers: Sequence[Sequence[str]] = STORED_LAYERS) -> None:
+        """Checkpoints the stored tables layer by layer, each layer's tables as concurrent jobs.
+
+        Does nothing unless ``materialize`` is set, and runs once per build.
+        """
+        with self._store_lock:
+            if not self.materialize or self._stored:
+                return
+            with ThreadPoolExecutor(max_workers=max(len(layer) for layer in layers)) as pool:
+                for layer in layers:
+                    for _ in pool.map(lambda name: getattr(self, name), layer):
+                        pass
+            self._stored = True
+
     # Dimensions and feeds -------------------------------------------------
     @cached_property
     def rules(self) -> DataFrame:
@@ -55,16 +89,14 @@ class Build:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return self._keep(
-            AC.activity_intervals(
-                self.feeds.status_interval, self.feeds.status_change, self.feeds.roster_snapshot, self.start, self.end
-            )
+        return AC.activity_intervals(
+            self.feeds.status_interval, self.feeds.status_change, self.feeds.roster_snapshot, self.start, self.end
         )
 
     # Facts -----------------------------------------------------------------
     @cached_property
     def adherent_slots(self) -> DataFrame:
-        return self._keep(FA.adherent_slots(self.feeds.slot_schedule, self.activity, self.roster))
+        return FA.adherent_slots(self.feeds.slot_schedule, self.activity, self.roster)
 
     @cached_property
     def occupied_slots_labelled(self) -> DataFrame:
@@ -88,27 +120,27 @@ class Build:
 
     @cached_property
     def sla_jobs(self) -> DataFrame:
-        return self._keep(FA.sla_jobs(self.feeds.offqueue_job, self.feeds.sla_target, self.roster))
+        return FA.sla_jobs(self.feeds.offqueue_job, self.feeds.sla_target, self.roster)
 
     @cached_property
     def shrinkage_slots(self) -> DataFrame:
-        return self._keep(FA.shrinkage_slots(self.feeds.slot_schedule, self.roster))
+        return FA.shrinkage_slots(self.feeds.slot_schedule, self.roster)
 
     @cached_property
     def quality_facts(self) -> DataFrame:
-        return self._keep(FA.quality_facts(self.feeds.evaluation, self.roster))
+        return FA.quality_facts(self.feeds.evaluation, self.roster)
 
     @cached_property
     def nps_facts(self) -> DataFrame:
-        return self._keep(FA.nps_facts(self.feeds.nps_response, self.roster))
+        return FA.nps_facts(self.feeds.nps_response, self.roster)
 
     @cached_property
     def commendation_facts(self) -> DataFrame:
-        return self._keep(FA.commendation_facts(self.feeds.commendation, self.roster))
+        return FA.commendation_facts(self.feeds.commendation, self.roster)
 
     @cached_property
     def csat_facts(self) -> DataFrame:
-        return self._keep(FA.csat_facts(self.feeds.csat_response, self.roster, self.rules))
+        return FA.csat_facts(self.feeds.csat_response, self.roster, self.rules)
 
     # Agent metrics ---------------------------------------------------------
     @cached_property
@@ -172,6 +204,7 @@ class Build:
     # Composites ------------------------------------------------------------
     @cached_property
     def component_metrics(self) -> dict[str, DataFrame]:
+        self.store_layers()
         return {
             "adherence": self.adherence,
             "handle_time": self.handle_time,
@@ -185,7 +218,7 @@ class Build:
 
     @cached_property
     def agent_components(self) -> DataFrame:
-        return self._keep(CO.agent_components(self.component_metrics))
+        return CO.agent_components(self.component_metrics)
 
     @cached_property
     def agent_index(self) -> DataFrame:
@@ -201,18 +234,21 @@ class Build:
 
     @cached_property
     def manager_index(self) -> DataFrame:
+        self.store_layers()
         return self._keep(
             CO.manager_index(self.shrinkage, self.targets_met, self.average_agent_index, self.improved_benchmarks)
         )
 
     @cached_property
     def agent_metric_tables(self) -> list[DataFrame]:
+        self.store_layers()
         return [
             self.adherence, self.handle_time, self.sla_compliance, self.normalized_occupancy, self.shrinkage,
             self.quality, self.nps, self.csat, self.commendations,
         ]
 
     def named_metrics(self, names: list[str]) -> dict[str, DataFrame]:
+        self.store_layers()
         table = {
             "adherence": self.adherence,
             "handle_time": self.handle_time,
