@@ -88,14 +88,20 @@ def test_asof_fill_equals_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_sessions_equal_brute_force(spark):
+@pytest.mark.parametrize("bucket", [3600, 86400, 500])
+def test_sessions_equal_brute_force(spark, bucket):
     rnd = random.Random(11)
     rows = []
     for _ in range(200):
         s = rnd.randrange(0, 400000)
         rows.append((rnd.choice(["a", "b"]), s, s + rnd.choice([0, 10, 600, 7200, 90000])))
+    # Exact copies and intervals that only touch the previous one.
+    rows += [rows[0], rows[1], ("a", rows[2][2], rows[2][2] + 5), ("b", 500000, 500000), ("b", 500000, 503600)]
     df = spark.createDataFrame(rows, "agent STRING, s BIGINT, e BIGINT")
-    got = sorted((r["agent"], r["session_start"], r["session_end"], r["intervals"]) for r in sessions(df, ["agent"], "s", "e").collect())
+    got = sorted(
+        (r["agent"], r["session_start"], r["session_end"], r["intervals"])
+        for r in sessions(df, ["agent"], "s", "e", bucket_seconds=bucket).collect()
+    )
     want = []
     for ag in ("a", "b"):
         cur = None

@@ -201,36 +201,55 @@ def asof_fill(
     return events.join(filled, cond, "left").drop("_k", "_ts")
 
 
-def sessions(df: DataFrame, key: Sequence[str], start: str, end: str, bucket_seconds: int = 86400) -> DataFrame:
+def sessions(df: DataFrame, key: Sequence[str], start: str, end: str, bucket_seconds: int = 3600) -> DataFrame:
     """Merge intervals that overlap or touch into continuous sessions, per key.
 
     ``start`` and ``end`` are epoch seconds. A session is contiguous, so its
-    busy time equals its length. Intervals are first merged inside
-    (key, start bucket) partitions, then the few pieces per bucket are merged
-    per key; a key with many rows is thereby spread over its buckets.
-    Returns key, session_start, session_end (epoch seconds) and intervals.
+    busy time equals its length. Returns key, session_start, session_end
+    (epoch seconds) and intervals.
+
+    No window ever holds a key's whole history. Intervals are merged inside
+    (key, start bucket) partitions into disjoint pieces. A piece continues a
+    session opened in an earlier bucket exactly when it starts at or before
+    the largest end reached in earlier buckets; such pieces come first in
+    their bucket. Both the reach and the start of the session still open at a
+    bucket's start come from running maxima over one summary row per
+    (key, bucket), so the per-key windows are bounded by the time span, not
+    by the row count.
     """
-    def merge(frame: DataFrame, group: Sequence[str], s: str, e: str, n: Column) -> DataFrame:
-        order = [F.col(s), F.col(e)]
-        w_prev = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        w_run = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        marked = frame.withColumn("_prev_end", F.max(e).over(w_prev)).withColumn(
-            "_new", F.when(F.col("_prev_end").isNull() | (F.col(s) > F.col("_prev_end")), 1).otherwise(0)
-        )
-        return (
-            marked.withColumn("_sid", F.sum("_new").over(w_run))
-            .groupBy(*group, "_sid")
-            .agg(F.min(s).alias("_s"), F.max(e).alias("_e"), F.sum(n).alias("_n"))
-            .drop("_sid")
-        )
+    k = list(key)
+    order = [F.col(start), F.col(end)]
+    w_prev = Window.partitionBy(*k, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w_run = Window.partitionBy(*k, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    pieces = (
+        df.select(*k, start, end, F.floor(F.col(start) / bucket_seconds).alias("_b"))
+        .withColumn("_prev_end", F.max(end).over(w_prev))
+        .withColumn("_new", F.when(F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")), 1).otherwise(0))
+        .withColumn("_pid", F.sum("_new").over(w_run))
+        .groupBy(*k, "_b", "_pid")
+        .agg(F.min(start).alias("_s"), F.max(end).alias("_e"), F.count(F.lit(1)).alias("_n"))
+    )
 
-    pieces = merge(
-        df.withColumn("_bucket", F.floor(F.col(start) / bucket_seconds)),
-        [*key, "_bucket"], start, end, F.lit(1),
-    ).drop("_bucket")
-    merged = merge(pieces, list(key), "_s", "_e", F.col("_n"))
+    # One summary row per (key, bucket): the last piece's start and the largest end.
+    # Continuing pieces come first in a bucket, so the bucket opens a session
+    # only if its last piece starts after the reach of the earlier buckets.
+    before = Window.partitionBy(*k).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        pieces.groupBy(*k, "_b").agg(F.max("_s").alias("_last_s"), F.max("_e").alias("_bmax"))
+        .withColumn("_reach", F.max("_bmax").over(before))
+        .withColumn("_bstart", F.when(F.col("_reach").isNull() | (F.col("_last_s") > F.col("_reach")), F.col("_last_s")))
+        .withColumn("_open", F.max("_bstart").over(before))
+        .select(*k, "_b", "_reach", "_open")
+    )
+    cont = F.coalesce(F.col("_s") <= F.col("_reach"), F.lit(False))
+    merged = (
+        pieces.join(summary, [*k, "_b"])
+        .withColumn("_sid", F.when(cont, F.col("_open")).otherwise(F.col("_s")))
+        .groupBy(*k, "_sid")
+        .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n"))
+    )
     return merged.select(
-        *key,
+        *k,
         F.col("_s").alias("session_start"),
         F.col("_e").alias("session_end"),
         F.col("_n").cast("long").alias("intervals"),
