@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _bins(start: Column, last: Column, width: int) -> Column:
@@ -143,62 +144,66 @@ def asof_fill(
     out: str,
     tiebreak: str | None = None,
     bucket_seconds: int = 3600,
+    event_points: DataFrame | None = None,
 ) -> DataFrame:
     """Backward, inclusive as-of lookup: for each event, the value of the latest
     history row with ``history_ts <= event_ts`` for the same key (NULL if none).
 
     History rows with a NULL value are ignored; ties on time go to the larger
-    ``tiebreak``. The work is split by (key, time bucket): within a bucket a
-    running ``last(ignorenulls)`` window orders event instants and history
-    together (history first on ties); the value carried into a bucket comes
-    from a per-key window over one summary row per bucket, whose size is
-    bounded by the time span rather than the row count.
+    ``tiebreak``. The work is split by (key, time bucket): event rows travel
+    whole, packed in a struct, through a running ``last(ignorenulls)`` window
+    that orders them with the bucket's history (history first on ties), so
+    they are never joined back. The value carried into a bucket comes from a
+    per-key window over one summary row per bucket, whose size is bounded by
+    the time span rather than the row count. ``event_points`` may name a
+    cheaper frame with the ``key`` and ``event_ts`` columns whose buckets
+    cover every event (a superset is fine); by default the events themselves.
     """
     micros = bucket_seconds * 1_000_000
+
+    def bucket(c: Column) -> Column:
+        return F.floor(F.unix_micros(c) / micros)
+
     hist = history.where(F.col(value).isNotNull()).select(
         F.col(key).alias("_k"),
         F.col(history_ts).alias("_ts"),
         F.col(value).cast("string").alias("_v"),
         (F.col(tiebreak) if tiebreak else F.lit(0)).cast("long").alias("_tb"),
-    ).withColumn("_b", F.floor(F.unix_micros(F.col("_ts")) / micros))
-
-    points = events.select(F.col(key).alias("_k"), F.col(event_ts).alias("_ts")).distinct().withColumn(
-        "_b", F.floor(F.unix_micros(F.col("_ts")) / micros)
-    )
+    ).withColumn("_b", bucket(F.col("_ts")))
+    points = events if event_points is None else event_points
+    ev_buckets = points.select(F.col(key).alias("_k"), bucket(F.col(event_ts)).alias("_b")).distinct()
 
     # Value carried into each bucket: the last history value of an earlier bucket.
     hist_last = hist.groupBy("_k", "_b").agg(F.max_by("_v", F.struct("_ts", "_tb")).alias("_last"))
     carry_w = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        hist_last.unionByName(
-            points.select("_k", "_b").distinct().withColumn("_last", F.lit(None).cast("string"))
-        )
+        hist_last.unionByName(ev_buckets.withColumn("_last", F.lit(None).cast("string")))
         .groupBy("_k", "_b")
         .agg(F.max("_last").alias("_last"))
         .withColumn("_carry", F.last("_last", ignorenulls=True).over(carry_w))
         .select("_k", "_b", "_carry")
     )
 
-    # Within each bucket: event instants and history rows interleaved by time.
-    ev_rows = points.select(
-        "_k", "_b", "_ts", F.lit(1).alias("_ev"), F.lit(None).cast("string").alias("_v"),
-        F.lit(None).cast("long").alias("_tb"),
+    # Within each bucket: event rows and history rows interleaved by time.
+    row_type = StructType(events.schema.fields)
+    ev_rows = events.select(
+        F.col(key).alias("_k"), F.col(event_ts).alias("_ts"), bucket(F.col(event_ts)).alias("_b"), F.lit(1).alias("_ev"),
+        F.lit(None).cast("string").alias("_v"), F.lit(None).cast("long").alias("_tb"),
+        F.struct(*[F.col(c) for c in events.columns]).alias("_row"),
     )
-    h_rows = hist.join(points.select("_k", "_b").distinct(), ["_k", "_b"], "left_semi").select(
-        "_k", "_b", "_ts", F.lit(0).alias("_ev"), "_v", "_tb"
+    h_rows = hist.join(ev_buckets, ["_k", "_b"], "left_semi").select(
+        "_k", "_ts", "_b", F.lit(0).alias("_ev"), "_v", "_tb", F.lit(None).cast(row_type).alias("_row")
     )
     in_w = Window.partitionBy("_k", "_b").orderBy("_ts", "_ev", "_tb").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    filled = (
+    return (
         ev_rows.unionByName(h_rows)
         .withColumn("_within", F.last("_v", ignorenulls=True).over(in_w))
         .where(F.col("_ev") == 1)
         .join(carry, ["_k", "_b"], "left")
-        .select("_k", "_ts", F.coalesce("_within", "_carry").alias(out))
+        .select("_row.*", F.coalesce("_within", "_carry").alias(out))
     )
-    cond = (F.col(key) == F.col("_k")) & (F.col(event_ts) == F.col("_ts"))
-    return events.join(filled, cond, "left").drop("_k", "_ts")
 
 
 def sessions(df: DataFrame, key: Sequence[str], start: str, end: str, bucket_seconds: int = 3600) -> DataFrame:

@@ -45,7 +45,10 @@ def activity_intervals(
     (an as-of join); changes older than ``end - history_days`` are ignored.
     """
     # Copies share an interval_id, so the latest-version choice below also removes them.
-    iv = intervals.select(
+    # An interval without a start has no place on the timeline. Stated on the
+    # epoch start that consumers join on, so the branches below share one
+    # de-duplication shuffle.
+    iv = intervals.where(F.unix_seconds("event_ts").isNotNull()).select(
         "interval_id", "actor_id", "event_ts", "next_event_ts", "raw_status", "channel", "active_jobs"
     )
     hist = changes.select("actor_id", "changed_at", "change_id", norm("status").alias("status"))
@@ -56,11 +59,14 @@ def activity_intervals(
         )
         cut = F.date_sub(F.lit(end).cast("date"), history_days).cast("timestamp")
         hist = hist.where(F.col("changed_at") >= cut)
+    raw_nulls = iv.where(F.col("raw_status").isNull())
     iv = latest_interval_versions(iv)
     logins = actor_agents(snapshots)
     iv = iv.join(logins, "actor_id", "inner")
 
     known = iv.where(F.col("raw_status").isNotNull()).withColumn("status", norm("raw_status"))
+    # The hours that hold a NULL status come from the raw log: a superset of the
+    # deduplicated rows' hours, found without a second pass through the dedup.
     unknown = asof_fill(
         iv.where(F.col("raw_status").isNull()),
         hist,
@@ -70,6 +76,7 @@ def activity_intervals(
         value="status",
         out="status",
         tiebreak="change_id",
+        event_points=raw_nulls,
     )
     both = known.unionByName(unknown)
     return both.select(
