@@ -173,6 +173,52 @@ def test_agent_rule_ignores_team(spark):
     assert [r["agent"] for r in kept.collect()] == ["bo.y"]
 
 
+RULE_SCHEMA = (
+    "rule_id BIGINT, rule_kind STRING, approved STRING, scope STRING, agent STRING, lead STRING, squad STRING, team STRING, "
+    "date_from STRING, date_to STRING, time_from STRING, time_to STRING, new_label STRING, queues STRING, job_text STRING, "
+    "shift_hours INT, component STRING, day_pattern STRING, note STRING"
+)
+
+
+@pytest.mark.parametrize("broadcast_limit", [R.RULE_BROADCAST_LIMIT, 0])
+def test_flag_matching_equals_brute_force(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(R, "RULE_BROADCAST_LIMIT", broadcast_limit)
+    rnd = random.Random(5)
+    agents = ["ana.x", "bo.y", "cy.z", None]
+    facts = [
+        (i, rnd.choice(agents), "lead.a", "core-cards", rnd.choice(["core", None]),
+         dt.date(2026, rnd.randint(1, 4), rnd.randint(1, 28)), rnd.randrange(0, 1440, 30))
+        for i in range(300)
+    ]
+    facts.append(facts[0])  # an exact repeated row keeps both copies
+    fdf = spark.createDataFrame(facts, "id INT, agent STRING, lead STRING, squad STRING, team STRING, date DATE, minute_of_day INT")
+    rules = [
+        (1, "waive_shrinkage", "yes", "agent", "ANA.X", None, None, None, "2026-01-10", "2026-02-20", "00:00", "23:59",
+         None, None, None, None, None, None, ""),
+        (2, "waive_shrinkage", "yes", "agent", "ana.x", None, None, None, "2026-02-01", "2026-03-31", "08:00", "12:00",
+         None, None, None, None, None, None, ""),
+        (3, "waive_shrinkage", "yes", "everyone", None, None, None, "core", "2026-04-01", "9000-01-01", "22:00", "23:59",
+         None, None, None, None, None, None, ""),
+        (4, "waive_shrinkage", "yes", "agent", "bo.y", None, None, None, "2026-03-05", "2026-03-01", "00:00", "23:59",
+         None, None, None, None, None, None, ""),
+    ]
+    typed = R.typed_rules(spark.createDataFrame(rules, RULE_SCHEMA))
+    got = sorted(
+        (r["id"], r["_hit"])
+        for r in R.flag_matching(fdf, typed, R.rule_condition(minute="minute_of_day"), "_hit").collect()
+    )
+
+    def hit(f):
+        _, agent, _, _, team, d, m = f
+        a = agent.lower() if agent else None
+        one = a == "ana.x" and dt.date(2026, 1, 10) <= d <= dt.date(2026, 2, 20)
+        two = a == "ana.x" and dt.date(2026, 2, 1) <= d <= dt.date(2026, 3, 31) and 480 <= m < 720
+        three = team == "core" and d >= dt.date(2026, 4, 1) and m >= 1320
+        return bool(one or two or three)  # rule 4 is reversed and matches nothing
+
+    assert got == sorted((f[0], hit(f)) for f in facts)
+
+
 def test_adherence_worked_example(spark):
     df = spark.createDataFrame(
         [("a", dt.date(2026, 3, d), h * 60.0, r * 60.0) for d, h, r in ((2, 6.5, 8.0), (3, 7.0, 7.5), (4, 6.0, 6.0))],
