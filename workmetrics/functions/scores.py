@@ -12,6 +12,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def settled(value: str | Column, decimals: int = policy.TARGET_DECIMALS) -> Column:
+    """A metric value rounded for comparison with a discrete target.
+
+    Sums of doubles differ in their last bits with the order in which
+    partitions are added, so a value exactly on a target would meet it on one
+    cluster layout and miss it on another. Rounded to ``decimals`` places the
+    comparison no longer depends on the layout.
+    """
+    return F.round(_col(value), decimals)
+
+
 def handle_time_score(h: str | Column) -> Column:
     """100 up to 100; 200 - h up to 200; then 0. NULL stays NULL."""
     x = _col(h)
@@ -38,7 +49,7 @@ def shrinkage_score(x: str | Column, target: str | Column) -> Column:
 def targets_met_score(x: str | Column, target: float = policy.TARGETS_MET_TARGET) -> Column:
     """As is below the target; 90 + (x - target) / 3 from it."""
     c = _col(x)
-    return F.when(c.isNull(), None).when(c >= target, 90.0 + (c - target) / 3.0).otherwise(c)
+    return F.when(c.isNull(), None).when(settled(c) >= target, 90.0 + (c - target) / 3.0).otherwise(c)
 
 
 def improved_benchmarks_score(x: str | Column, target: float = policy.IMPROVED_BENCHMARKS_TARGET) -> Column:
@@ -49,6 +60,6 @@ def improved_benchmarks_score(x: str | Column, target: float = policy.IMPROVED_B
 
 def meets_target(value: str | Column, op: str, threshold: float) -> Column:
     """Whether a value meets a target; NULL never meets it."""
-    v = _col(value)
+    v = settled(value)
     cond = v >= threshold if op == ">=" else v <= threshold
     return F.coalesce(cond, F.lit(False))

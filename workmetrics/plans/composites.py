@@ -384,7 +384,7 @@ def share_on_target(
 def lead_shrinkage_share(manager_rows: DataFrame, target: float = policy.SHRINKAGE_TARGET) -> DataFrame:
     """Per lead: share of managers whose slot-weighted shrinkage is at or under the target."""
     agg = manager_rows.groupBy("lead", *BUCKET).agg(
-        F.count_distinct(F.when(F.coalesce(F.col("metric_value") <= target, F.lit(False)), F.col("manager"))).alias("_num"),
+        F.count_distinct(F.when(meets_target("metric_value", "<=", target), F.col("manager"))).alias("_num"),
         F.count_distinct("manager").alias("_den"),
     )
     return to_metric(agg, "lead_shrinkage_share", "_num", "_den")

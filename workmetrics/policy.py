@@ -158,3 +158,6 @@ NEWCOMER_MONTHS = 3
 
 # Calendar grains of every metric table.
 GRAINS = ("day", "week", "month", "quarter", "semester", "year")
+
+# Decimal places a metric value is rounded to before it is compared with a discrete target.
+TARGET_DECIMALS = 9
