@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STEPS = 256
+_NO_WEIGHT = -1e6
 
 
 def _gamma_quantiles() -> list[float]:
@@ -46,7 +47,7 @@ def _sample(term: Column, log_weight: Column, k: int) -> Column:
 
 
 def weighted_fingerprints(
-    texts: DataFrame, id_cols: Sequence[str], text_col: str = "text", samples: int = 64, clustered: bool = False
+    texts: DataFrame, id_cols: Sequence[str], text_col: str = "text", samples: int = 32, clustered: bool = False
 ) -> DataFrame:
     """(id_cols..., fingerprint): consistent weighted samples of each text's words.
 
@@ -66,14 +67,16 @@ def weighted_fingerprints(
         *id_cols, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_term")
     )
     weighted = terms.groupBy(*id_cols, "_term").agg(F.log(F.count(F.lit(1)).cast("double")).alias("_log_weight"))
+    # The gap between words is a term that loses to every other; texts without words have no other.
+    weighted = weighted.withColumn("_log_weight", F.when(F.col("_term").isNull(), _NO_WEIGHT).otherwise(F.col("_log_weight")))
     smallest = weighted.groupBy(*id_cols).agg(
-        *(F.min(F.when(F.col("_term").isNotNull(), _sample(F.col("_term"), F.col("_log_weight"), k))).alias(f"_s{k}") for k in range(samples))
+        *(F.min(_sample(F.col("_term"), F.col("_log_weight"), k)).alias(f"_s{k}") for k in range(samples))
     )
     parts = (F.substring(F.lpad(F.hex(F.xxhash64(f"_s{k}")), 16, "0"), 13, 4) for k in range(samples))
     return smallest.select(*id_cols, F.lower(F.concat(*parts)).alias("fingerprint"))
 
 
-def likeness(a: Column, b: Column, samples: int = 64) -> Column:
+def likeness(a: Column, b: Column, samples: int = 32) -> Column:
     """The share of samples in which two fingerprints agree, from 0 to 1."""
     same = (F.substring(a, 4 * k + 1, 4) == F.substring(b, 4 * k + 1, 4) for k in range(samples))
     return sum((s.cast("int") for s in same), F.lit(0)) / float(samples)
