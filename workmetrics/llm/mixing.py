@@ -12,6 +12,9 @@ from workmetrics.sources.sinks import materialize
 
 #: A source's permutation is added up in 2 ** 12 blocks; its budget runs out inside one of them.
 _BLOCK_BITS = 12
+#: Up to so many sources the plan of each is broadcast; beyond, a source is joined in so many parts.
+_BROADCAST_SOURCES = 100_000
+_SALTS = 64
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -96,11 +99,15 @@ def mix_sources(
         F.when(F.col("tokens") > 0, F.col("tokens") * (repeats - F.floor(repeats + 1e-9))).otherwise(0.0).alias("_rest"),
     )
     cuts = _cuts(narrow, planned)
+    few = sizes.count() <= _BROADCAST_SOURCES
+    spread = 1 if few else _SALTS
+    cuts = F.broadcast(cuts) if few else cuts
+    cuts = cuts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     last = F.when(F.col("_place") <= F.col("_cut"), 1).otherwise(0)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col(source_col).alias("_source"), place.alias("_place"))
     added = ("epoch", "place")
     return (
-        rows.join(cuts, F.col("_source").eqNullSafe(F.col("_of")), "left")
+        rows.join(cuts, F.col("_source").eqNullSafe(F.col("_of")) & (F.pmod("_place", F.lit(spread)) == F.col("_part")), "left")
         .withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_whole") + last)))
         .select(*(F.col(f"_row.`{c}`") for c in docs.columns if c not in added), F.col("_epoch").alias("epoch"), F.xxhash64("_place", "_epoch").alias("place"))
     )
