@@ -93,3 +93,22 @@ def test_weighted_rollup(spark):
     df = spark.createDataFrame(slots, f"{DIMS}, date DATE, slot_time STRING, activity_type_required STRING, activity_label STRING, shrinkage_flag INT")
     lvl = ME.weighted_levels(df, {"_num": F.col("shrinkage_flag"), "_den": F.lit(1)}, "shrinkage", levels=("manager",))
     assert round(lvl.where("date_granularity = 'day'").first()["metric_value"], 1) == 19.1
+
+
+def test_targets_held_follow_metric_rows(spark):
+    """An agent holds the targets it has rows for, NULL values included, and no other."""
+    rows = _comp(spark, "a", "core", {"adherence": 96.0, "handle_time": 104.0, "quality": None}).unionByName(
+        _comp(spark, "b", "core", {"adherence": 90.0, "handle_time": 99.0})
+    )
+    metrics = {c: rows.where(F.col("metric") == c) for c in CO.COMPONENTS}
+    for level in ("manager", "lead"):
+        found = {r["metric"]: (r["numerator"], r["denominator"]) for r in CO.targets_met(metrics, level).collect()}
+        assert found == {"targets_met": (2.0, 5.0), "targets_met_segment": (2.0, 5.0)}
+
+
+def test_own_handle_time_goes_before_sla_row(spark):
+    own = _comp(spark, "a", "core", {"handle_time": 104.0}).unionByName(_comp(spark, "c", "content", {"handle_time": 80.0}))
+    sla = _comp(spark, "a", "core", {"sla_compliance": 50.0}).unionByName(_comp(spark, "c", "content", {"sla_compliance": 70.0}))
+    found = [(r["agent"], r["metric_value"]) for r in ME.handle_time_per_agent(own, sla).collect()]
+    assert sorted(found) == [("a", 104.0), ("c", 70.0)]
+    assert ME.handle_time(own, sla).count() == 3

@@ -40,7 +40,7 @@ STORED_LAYERS: tuple[tuple[str, ...], ...] = (
         "job_facts_full", "occupied_slots_labelled", "sla_compliance", "adherence", "shrinkage",
         "quality", "nps", "csat", "commendations",
     ),
-    ("handle_time", "job_benchmarks", "normalized_occupancy"),
+    ("handle_time_raw", "job_benchmarks", "normalized_occupancy"),
 )
 
 
@@ -155,9 +155,17 @@ class Build:
     def sla_compliance_partial(self) -> DataFrame:
         return ME.sla_compliance_partial(self.sla_jobs)
 
+    @cached_property
+    def handle_time_raw(self) -> DataFrame:
+        return self._keep(ME.handle_time_raw(self.job_facts_full, self.rules))
+
     @cached_property
     def handle_time(self) -> DataFrame:
-        return self._keep(ME.handle_time(self.job_facts_full, self.rules, self.sla_compliance))
+        return ME.handle_time(self.handle_time_raw, self.sla_compliance)
+
+    @cached_property
+    def handle_time_per_agent(self) -> DataFrame:
+        return ME.handle_time_per_agent(self.handle_time_raw, self.sla_compliance)
 
     @cached_property
     def job_benchmarks(self) -> DataFrame:
@@ -207,7 +215,7 @@ class Build:
         self.store_layers()
         return {
             "adherence": self.adherence,
-            "handle_time": self.handle_time,
+            "handle_time": self.handle_time_per_agent,
             "occupancy": self.normalized_occupancy,
             "commendations": self.commendations,
             "quality": self.quality,
@@ -230,7 +238,8 @@ class Build:
 
     @cached_property
     def targets_met(self) -> DataFrame:
-        return CO.targets_met(self.component_metrics, "manager")
+        by_lead = CO.targets_met(self.component_metrics, "lead").where(F.col("metric") == "targets_met")
+        return CO.targets_met(self.component_metrics, "manager").unionByName(by_lead)
 
     @cached_property
     def manager_index(self) -> DataFrame:
@@ -251,7 +260,7 @@ class Build:
         self.store_layers()
         table = {
             "adherence": self.adherence,
-            "handle_time": self.handle_time,
+            "handle_time": self.handle_time_per_agent,
             "sla_compliance": self.sla_compliance,
             "normalized_occupancy": self.normalized_occupancy,
             "quality": self.quality,

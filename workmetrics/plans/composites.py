@@ -85,8 +85,9 @@ def agent_components(metrics: Mapping[str, DataFrame], cutover: dt.date = policy
     """Long table of agent index component scores: one row per (agent, grain, bucket, component).
 
     ``metrics`` maps component names to agent metric tables. Only components
-    that apply to the agent's segment and era appear; left-out components
-    with no value are absent, zero-scored ones carry 0.
+    that apply to the agent's segment and era appear. ``held`` says whether the
+    agent has a metric row, with ``raw_value`` as it stands there. A missing
+    value scores 0 or has a NULL score, as the component's curve asks.
     """
     parts = []
     for comp, table in metrics.items():
@@ -103,10 +104,11 @@ def agent_components(metrics: Mapping[str, DataFrame], cutover: dt.date = policy
         F.max("_dims").alias("_dims"),
         F.max((F.col("component") == "adherence").cast("int")).alias("_has_adh"),
         *[F.max(F.when(F.col("component") == c, F.col("metric_value"))).alias(f"v_{c}") for c in COMPONENTS],
+        *[F.coalesce(F.bool_or(F.col("component") == c), F.lit(False)).alias(f"held_{c}") for c in COMPONENTS],
     ).where((F.col("_has_adh") == 1) & composite_grain_filter(cutover))
     g = g.select(
         "agent", *[F.col(f"_dims.{c}").alias(c) for c in ORG_DIMENSIONS], *BUCKET,
-        *[f"v_{c}" for c in COMPONENTS], segment(F.col("_dims.team")).alias("segment"),
+        *[f"{x}_{c}" for c in COMPONENTS for x in ("v", "held")], segment(F.col("_dims.team")).alias("segment"),
         era_date().alias("_era"),
     )
     entries = []
@@ -119,11 +121,14 @@ def agent_components(metrics: Mapping[str, DataFrame], cutover: dt.date = policy
             applies = F.col("segment") == seg
             if since is not None:
                 applies = applies & (F.col("_era") >= lit_date(since))
-            entries.append(F.when(applies, F.struct(F.lit(comp).alias("component"), score.cast("double").alias("score"))))
-    exploded = g.select(
-        "agent", *ORG_DIMENSIONS, *BUCKET, "segment", F.explode(F.array(*entries)).alias("_e")
-    ).where(F.col("_e").isNotNull() & F.col("_e.score").isNotNull())
-    return exploded.select("agent", *ORG_DIMENSIONS, *BUCKET, "segment", "_e.component", "_e.score")
+            entries.append(F.when(applies, F.struct(
+                F.lit(comp).alias("component"), score.cast("double").alias("score"),
+                F.col(f"v_{comp}").alias("raw_value"), F.col(f"held_{comp}").alias("held"),
+            )))
+    exploded = g.select("agent", *ORG_DIMENSIONS, *BUCKET, "segment", F.explode(F.array(*entries)).alias("_e")).where(
+        F.col("_e").isNotNull() & (F.col("_e.score").isNotNull() | F.col("_e.held"))
+    )
+    return exploded.select("agent", *ORG_DIMENSIONS, *BUCKET, "segment", "_e.*")
 
 
 def index_from_components(components: DataFrame, metric: str = "agent_index") -> DataFrame:
@@ -143,7 +148,8 @@ def waive_components(components: DataFrame, rules: DataFrame) -> DataFrame:
     """Agent index with approved component waivers removed from both the score sum and the divisor.
 
     A waiver names a component and matches an agent (or a lead's agents) when
-    the bucket's own start date lies in its date range.
+    the bucket's own start date lies in its date range. A row whose components
+    are all waived stays, with a NULL index.
     """
     waivers = R.typed_rules(rules, ["waive_component"]).where(
         F.col("r_component").isNotNull() & ~F.col("r_component").rlike("^q[1-8]$")
@@ -154,7 +160,8 @@ def waive_components(components: DataFrame, rules: DataFrame) -> DataFrame:
         & (F.col("component") == F.col("r_component"))
     )
     kept = R.drop_matching(components, waivers, cond, date="date_reference")
-    return index_from_components(kept)
+    nothing_left = components.join(kept.select("agent", *BUCKET).distinct(), ["agent", *BUCKET], "left_anti")
+    return index_from_components(kept.unionByName(nothing_left.withColumn("score", F.lit(None).cast("double"))))
 
 
 def average_index(index: DataFrame, metric: str = "average_agent_index") -> DataFrame:
@@ -173,20 +180,17 @@ def targets_met(
 ) -> DataFrame:
     """Targets met over targets held by a manager's (or lead's) agents, per segment, with segment totals.
 
-    An agent holds every component of its segment and era; a missing value
-    misses its target. In the main segment an agent without a handle-time
-    value is left out.
+    An agent holds the target of each component of its segment and era that
+    has a metric row; a NULL value misses it. In the main segment an agent
+    without a handle-time value is left out.
     """
-    comps = agent_components(metrics, cutover)
+    held = agent_components(metrics, cutover).where("held")
     by_metric = {m: (op, t) for m, op, t in targets}
-    raw = comps.join(
-        _raw_values(metrics), ["agent", *BUCKET, "component"], "left"
-    )
     met = F.lit(False)
     for comp, metric_name in COMPONENT_METRICS.items():
         op, t = by_metric[metric_name]
-        met = F.when(F.col("component") == comp, meets_target(F.col("raw_value"), op, t)).otherwise(met)
-    per_agent = raw.groupBy("agent", *ORG_DIMENSIONS, *BUCKET, "segment").agg(
+        met = F.when(F.col("component") == comp, F.coalesce(meets_target(F.col("raw_value"), op, t), F.lit(False))).otherwise(met)
+    per_agent = held.groupBy("agent", *ORG_DIMENSIONS, *BUCKET, "segment").agg(
         F.sum(met.cast("int")).alias("_met"),
         F.count(F.lit(1)).alias("_held"),
         F.max(((F.col("component") == "handle_time") & F.col("raw_value").isNotNull()).cast("int")).alias("_has_ht"),
@@ -201,17 +205,6 @@ def targets_met(
     return rows.unionByName(total_rows)
 
 
-def _raw_values(metrics: Mapping[str, DataFrame]) -> DataFrame:
-    parts = [
-        t.where(F.col("agent").isNotNull()).select("agent", *BUCKET, F.lit(c).alias("component"), F.col("metric_value").alias("raw_value"))
-        for c, t in metrics.items()
-    ]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u
-
-
 def newcomer_ratio(
     index: DataFrame,
     roster: DataFrame,
@@ -255,7 +248,7 @@ def manager_components(
     shr = shrinkage_metric.where(F.col("agent").isNull() & F.col("manager").isNotNull()).select(
         "manager", "lead", *BUCKET, F.col("metric_value").alias("v_shrinkage")
     )
-    tm = targets.where(F.col("metric") == "targets_met").groupBy("manager", "lead", *BUCKET).agg(
+    tm = targets.where((F.col("metric") == "targets_met") & F.col("manager").isNotNull()).groupBy("manager", "lead", *BUCKET).agg(
         ratio_value(F.sum("numerator"), F.sum("denominator")).alias("v_targets_met")
     )
     aai = average_agent.groupBy("manager", "lead", *BUCKET).agg(
@@ -283,7 +276,7 @@ def manager_index(
     before they were retired. A missing component scores 0.
     """
     j = manager_components(shrinkage_metric, targets, average_agent, improved).where(composite_grain_filter(cutover))
-    relaxed = F.col("date_reference").isin(*[lit_date(d) for d in policy.SHRINKAGE_RELAXED_MONTHS])
+    relaxed = (F.col("date_granularity") == "month") & F.col("date_reference").isin(*[lit_date(d) for d in policy.SHRINKAGE_RELAXED_MONTHS])
     target = F.when(relaxed, F.lit(policy.SHRINKAGE_RELAXED_TARGET)).otherwise(F.lit(policy.SHRINKAGE_TARGET))
     s1 = F.coalesce(shrinkage_score("v_shrinkage", target), F.lit(0.0))
     s2 = F.coalesce(targets_met_score("v_targets_met"), F.lit(0.0))
@@ -310,9 +303,9 @@ def weighted_manager_index(
     missing shrinkage scores 100.
     """
     content_managers = average_agent.where(F.col("team") == "content").select("manager", "lead", *BUCKET).distinct()
-    j = manager_components(shrinkage_metric, targets, average_agent.where(F.col("team") == "content"), average_agent.limit(0))
+    j = manager_components(shrinkage_metric, targets.where(F.col("team") == "content"), average_agent.where(F.col("team") == "content"), average_agent.limit(0))
     j = j.join(content_managers, ["manager", "lead", *BUCKET], "left_semi")
-    relaxed = F.col("date_reference").isin(*[lit_date(d) for d in policy.SHRINKAGE_RELAXED_MONTHS])
+    relaxed = (F.col("date_granularity") == "month") & F.col("date_reference").isin(*[lit_date(d) for d in policy.SHRINKAGE_RELAXED_MONTHS])
     target = F.when(relaxed, F.lit(policy.SHRINKAGE_RELAXED_TARGET)).otherwise(F.lit(policy.SHRINKAGE_TARGET))
     s1 = F.coalesce(shrinkage_score("v_shrinkage", target), F.lit(100.0))
     s2 = F.coalesce(targets_met_score("v_targets_met"), F.lit(0.0))

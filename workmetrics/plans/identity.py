@@ -5,34 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workmetrics.operators.components import connected_components
 from workmetrics.sources.sinks import materialize
 
 
-def identity_components(snapshots: DataFrame, intervals: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def identity_components(snapshots: DataFrame, intervals: DataFrame) -> DataFrame:
     """Groups of agents and actor ids linked through roster snapshots.
 
-    Each agent starts labelled with its own name; every round a login takes
-    the smallest label of its agents and an agent the smallest label of its
-    logins. The loop stops when a round changes no label (convergence, not a
-    fixed count; ``max_rounds`` only guards against a non-terminating input).
-    Labels are checkpointed every round so the lineage stays one round deep.
-    Both steps are grouped aggregates with map-side combine, so a login
-    shared by many agents does not gather its edges into one task.
+    A login ties its agents to the first of them, which takes a row for each
+    agent and not for each pair, however many share it. Components are named
+    after their smallest agent.
     """
-    edges = snapshots.where(F.col("actor_id").isNotNull()).select("agent", "actor_id").distinct()
-    edges = materialize(edges)
-    labels = materialize(snapshots.select("agent").distinct().withColumn("label", F.col("agent")))
-    for _ in range(max_rounds):
-        actor_label = edges.join(labels, "agent").groupBy("actor_id").agg(F.min("label").alias("label"))
-        via_actor = edges.join(actor_label, "actor_id").groupBy("agent").agg(F.min("label").alias("_via"))
-        new = labels.join(via_actor, "agent", "left").select(
-            "agent", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label")
-        )
-        new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "agent").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    edges = materialize(snapshots.where(F.col("actor_id").isNotNull()).select("agent", "actor_id").distinct())
+    first = edges.groupBy("actor_id").agg(F.min("agent").alias("first"))
+    groups = connected_components(edges.join(first, "actor_id"), "agent", "first")
+    labels = snapshots.select("agent").distinct().join(groups.withColumnRenamed("node", "agent"), "agent", "left").select(
+        "agent", F.coalesce("component", "agent").alias("label")
+    )
     actor_comp = edges.join(labels, "agent").select("actor_id", F.col("label").alias("component")).distinct()
     rows = intervals.groupBy("actor_id").agg(F.count(F.lit(1)).alias("_rows"))
     per_comp = (

@@ -160,9 +160,20 @@ def replace_segment(metric: DataFrame, replacement: DataFrame, team: str = "cont
     return kept.select(*METRIC_COLUMNS).unionByName(rep.select(*METRIC_COLUMNS))
 
 
-def handle_time(job_facts: DataFrame, rules: DataFrame, sla_metric: DataFrame) -> DataFrame:
-    """Normalised handle time; the content team's rows are replaced by SLA compliance rows."""
-    return replace_segment(handle_time_raw(job_facts, rules), sla_metric, "content", "handle_time")
+def handle_time(own: DataFrame, sla_metric: DataFrame) -> DataFrame:
+    """Normalised handle time (``handle_time_raw``); the content team's rows are replaced by SLA compliance rows."""
+    return replace_segment(own, sla_metric, "content", "handle_time")
+
+
+def handle_time_per_agent(own: DataFrame, sla_metric: DataFrame) -> DataFrame:
+    """Handle time with one row per agent and bucket, for scores built from it.
+
+    Agents outside the content team do SLA work too; where they have a handle
+    time of their own, that is their row.
+    """
+    keys = ["agent", "date_granularity", "date_reference"]
+    scored = own.where(~F.coalesce(F.lower("team") == "content", F.lit(False))).select(*keys)
+    return replace_segment(own, sla_metric.join(scored, keys, "left_anti"), "content", "handle_time")
 
 
 def job_benchmarks(job_facts: DataFrame, rules: DataFrame) -> DataFrame:

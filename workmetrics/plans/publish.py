@@ -62,8 +62,10 @@ def merge_latest(
 
     Only partitions the source touches are read and rewritten (dynamic
     partition overwrite); the merged rows are checkpointed first so a table
-    is never overwritten while it is being read. Replaying a source changes
-    nothing, because the greatest version already won.
+    is never overwritten while it is being read. A new version may belong to
+    another partition than the one before it, which then stays behind there, so
+    the table is returned (and has to be read) through the same choice of the
+    greatest version. Replaying a source changes nothing.
     """
     try:
         stored = spark.read.parquet(path)
@@ -77,4 +79,4 @@ def merge_latest(
         merged = latest_per_key(source, keys, order)
     merged = materialize(merged)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-    return spark.read.parquet(path)
+    return latest_per_key(spark.read.parquet(path), keys, order)

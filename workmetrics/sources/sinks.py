@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from workmetrics.schemas import RUN_REGISTRY_SCHEMA
 
-RUN_ID_PATTERN = re.compile(r"^[A-Za-z0-9._:-]+$")
+RUN_ID_PATTERN = re.compile(r"[A-Za-z0-9._:-]+")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,7 +56,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def check_run_id(run_id: str) -> str:
-    if not isinstance(run_id, str) or not RUN_ID_PATTERN.match(run_id):
+    if not isinstance(run_id, str) or not RUN_ID_PATTERN.fullmatch(run_id):
         raise ValueError(f"invalid run id: {run_id!r}")
     return run_id
 
