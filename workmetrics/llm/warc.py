@@ -75,14 +75,19 @@ def write_warc(
             files.move(temporary, f"{folder}/{name}")
             return pa.RecordBatch.from_pylist([{"file": name, "records": records, "bytes": size}])
 
+        mark: dict = {}
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (row for at in range(0, len(batch), 100) for row in batch.slice(at, 100).to_pylist()):
+                if row["payload"] is None:
+                    mark = row
+                    continue
+                first = mark["first"] if mark and mark["id"] == row["id"] else None
                 if out is None:
                     files.create_dir(f"{folder}/temporary", recursive=True)
                     temporary, records, size = f"{folder}/temporary/{uuid4().hex}", 0, 0
                     out = files.open_output_stream(temporary, compression=None)
                 member = zlib.compressobj(6, zlib.DEFLATED, 31)
-                data = member.compress(_record("" if row["id"] is None else str(row["id"]), row["url"], row["payload"], row["first"], date)) + member.flush()
+                data = member.compress(_record("" if row["id"] is None else str(row["id"]), row["url"], row["payload"], first, date)) + member.flush()
                 out.write(data)
                 records, size = records + 1, size + len(data)
                 if size >= file_bytes:
@@ -91,7 +96,11 @@ def write_warc(
         if out is not None:
             yield close()
 
-    ordered = rows.join(revisits, "id", "left").repartitionByRange("id").sortWithinPartitions("id", "url", "payload")
+    # What a page refers to comes as a row without payload just before it, so payloads are shuffled once, not joined first.
+    none = F.lit(None)
+    marks = revisits.select("id", none.cast("string").alias("url"), none.cast("binary").alias("payload"), "first")
+    both = rows.withColumn("first", none.cast("string")).unionByName(marks)
+    ordered = both.repartitionByRange("id").sortWithinPartitions("id", F.col("payload").isNotNull(), "url", "payload")
     ordered.mapInArrow(write, "file string, records long, bytes long").write.parquet(f"{path}/manifest")
 
 
