@@ -3,48 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import exp, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STEPS = 256
-_NO_WEIGHT = -1e6
-
-
-def _gamma_quantiles() -> list[float]:
-    """The mid-quantiles of the gamma distribution with shape 2, by bisection."""
-    out = []
-    for k in range(_STEPS):
-        low, high = 0.0, 40.0
-        for _ in range(60):
-            x = (low + high) / 2
-            low, high = (x, high) if 1 - (1 + x) * exp(-x) < (k + 0.5) / _STEPS else (low, x)
-        out.append(low)
-    return out
-
-
-_GAMMA = _gamma_quantiles()
-
-
-def _constant(values: list[float]) -> Column:
-    """An array that the optimizer folds into one literal."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
-
-
-def _sample(term: Column, log_weight: Column, k: int) -> Column:
-    """Sample ``k`` of a weighted term; the term with the smallest value represents the document.
-
-    The hash of the term draws r and c from gamma distributions and a shift in
-    [0, 1). The weight counts through floor(ln(weight) / r + shift) only, so a
-    slightly different weight mostly gives the same value.
-    """
-    bits = F.xxhash64(term, F.lit(k))
-    r = _constant(_GAMMA)[bits.bitwiseAND(F.lit(_STEPS - 1)).cast("int")]
-    log_c = _constant([log(x) for x in _GAMMA])[F.shiftrightunsigned(bits, 8).bitwiseAND(F.lit(_STEPS - 1)).cast("int")]
-    shift = F.shiftrightunsigned(bits, 16) / float(1 << 48)
-    return log_c - r * (F.floor(log_weight / r + shift) - shift + 1)
-
 
 def weighted_fingerprints(
     texts: DataFrame, id_cols: Sequence[str], text_col: str = "text", samples: int = 32, clustered: bool = False
@@ -54,8 +16,10 @@ def weighted_fingerprints(
     Terms are lower-cased runs of letters and digits, weighted by how often
     they occur. Two fingerprints agree in a share of their samples that
     estimates the generalised Jaccard similarity of the texts: the sum of the
-    smaller weights over the sum of the larger ones. Each sample takes four hex
-    digits. Texts without words (NULL ones too) all get the same fingerprint.
+    smaller weights over the sum of the larger ones. For that, the first, second
+    and every further occurrence of a term count as words of their own, and a
+    sample is the word with the smallest hash. Each sample takes four hex digits.
+    Texts without words (NULL ones too) all get the same fingerprint.
 
     ``id_cols`` identify a text; rows that repeat them are read as one text.
     ``clustered`` says that the rows already lie together by some of these
@@ -66,11 +30,13 @@ def weighted_fingerprints(
     terms = rows.select(*id_cols, F.explode(words).alias("_word")).select(
         *id_cols, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_term")
     )
-    weighted = terms.groupBy(*id_cols, "_term").agg(F.log(F.count(F.lit(1)).cast("double")).alias("_log_weight"))
-    # The gap between words is a term that loses to every other; texts without words have no other.
-    weighted = weighted.withColumn("_log_weight", F.when(F.col("_term").isNull(), _NO_WEIGHT).otherwise(F.col("_log_weight")))
-    smallest = weighted.groupBy(*id_cols).agg(
-        *(F.min(_sample(F.col("_term"), F.col("_log_weight"), k)).alias(f"_s{k}") for k in range(samples))
+    counts = terms.groupBy(*id_cols, "_term").agg(F.count(F.lit(1)).alias("_n"))
+    # The gap between words has no hash, so it wins in no sample; it keeps the texts without words.
+    places = F.sequence(F.lit(1).cast("long"), F.when(F.col("_term").isNull(), 1).otherwise(F.col("_n")))
+    numbered = counts.select(*id_cols, "_term", F.explode(places).alias("_place"))
+    hashed = numbered.select(*id_cols, F.when(F.col("_term").isNotNull(), F.xxhash64("_term", "_place")).alias("_word"))
+    smallest = hashed.groupBy(*id_cols).agg(
+        *(F.min(F.when(F.col("_word").isNotNull(), F.xxhash64("_word", F.lit(k)))).alias(f"_s{k}") for k in range(samples))
     )
     parts = (F.substring(F.lpad(F.hex(F.xxhash64(f"_s{k}")), 16, "0"), 13, 4) for k in range(samples))
     return smallest.select(*id_cols, F.lower(F.concat(*parts)).alias("fingerprint"))
