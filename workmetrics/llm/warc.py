@@ -53,6 +53,7 @@ def write_warc(
     ``file_bytes`` compressed bytes. Of pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the smallest id holds it and the others
     refer to it. NULL payloads are empty; pages without an id hold their own.
+    Rows that repeat an id with another payload are records of their own.
 
     Headers, digests and compression depend on the rows alone (``date`` is a
     parameter), so a task that runs again writes the same bytes. It writes under
@@ -63,7 +64,7 @@ def write_warc(
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     digests = rows.where((F.octet_length("payload") >= min_revisit_bytes) & F.col("id").isNotNull()).select("id", F.sha1("payload").alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("id != first").select("id", F.col("first").cast("string").alias("first")).distinct()
+    revisits = digests.join(firsts, "digest").where("id != first").select("id", "digest", F.col("first").cast("string").alias("first")).distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = FileSystem.from_uri(path)
@@ -81,7 +82,7 @@ def write_warc(
                 if row["payload"] is None:
                     mark = row
                     continue
-                first = mark["first"] if mark and mark["id"] == row["id"] else None
+                first = mark["first"] if mark and (mark["id"], mark["digest"]) == (row["id"], row["digest"]) else None
                 if out is None:
                     files.create_dir(f"{folder}/temporary", recursive=True)
                     temporary, records, size = f"{folder}/temporary/{uuid4().hex}", 0, 0
@@ -98,9 +99,10 @@ def write_warc(
 
     # What a page refers to comes as a row without payload just before it, so payloads are shuffled once, not joined first.
     none = F.lit(None)
-    marks = revisits.select("id", none.cast("string").alias("url"), none.cast("binary").alias("payload"), "first")
-    both = rows.withColumn("first", none.cast("string")).unionByName(marks)
-    ordered = both.repartitionByRange("id").sortWithinPartitions("id", F.col("payload").isNotNull(), "url", "payload")
+    marks = revisits.select("id", none.cast("string").alias("url"), none.cast("binary").alias("payload"), "first", "digest")
+    both = rows.select("*", none.cast("string").alias("first"), none.cast("string").alias("digest")).unionByName(marks)
+    dealt = both.repartitionByRange("id").withColumn("digest", F.coalesce("digest", F.sha1("payload")))
+    ordered = dealt.sortWithinPartitions("id", "digest", F.col("payload").isNotNull(), "url", "payload")
     ordered.mapInArrow(write, "file string, records long, bytes long").write.parquet(f"{path}/manifest")
 
 
