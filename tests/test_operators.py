@@ -228,3 +228,16 @@ def test_adherence_worked_example(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     m = ratio_by_grain(df, F.col("adh"), F.col("req"), "adherence").where("date_granularity = 'month'").first()
     assert round(m["metric_value"], 1) == 90.7
+
+
+def test_single_csv_is_computed_by_all_tasks(spark, tmp_path):
+    from pyspark import TaskContext
+    from pyspark.sql import functions as F
+
+    from workmetrics.sources.sinks import write_single_csv
+
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    path = write_single_csv(spark.range(0, 40, 1, 4).select("id", task("id").alias("task")), str(tmp_path / "report"))
+    assert len(list((tmp_path / "report").glob("*.csv"))) == 1
+    found = spark.read.option("header", True).csv(path)
+    assert found.count() == 40 and found.select("task").distinct().count() == 4

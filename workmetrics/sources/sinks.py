@@ -106,6 +106,9 @@ def append_registry(
 
 
 def write_single_csv(df: DataFrame, path: str) -> str:
-    """Writes a report as one CSV file with a header (a single output partition)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Writes a report as one CSV file with a header.
+
+    All tasks compute and store the rows first, so the one task that writes the file only copies them.
+    """
+    materialize(df).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return path
