@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workmetrics.llm.byte_pair import byte_pair_codec
 from workmetrics.llm.decontamination import benchmark_matches
 from workmetrics.llm.line_dedup import drop_repeated_lines
 from workmetrics.llm.mixing import mix_sources
@@ -101,3 +102,14 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return read_warc(spark, path).select(
         F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
     )
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of each document, encoded by the tokenizer in TOKENIZER_DIR and decoded again."""
+    docs = table(spark, folder, "documents")
+    codec = byte_pair_codec(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+    )
