@@ -19,6 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 from workmetrics.sources.sinks import materialize, scratch_path
 
-#: Text that a worker splits into words at a time.
-_PART_BYTES = 1 << 22
+#: Text that a worker splits into words at a time, and rows that it decodes at a time.
+_PART_BYTES, _ROWS = 1 << 21, 100
 _NEVER = np.iinfo(np.int64).max
 #: First and last code points of letters and digits that tokenizers do not know as such yet: they came after Unicode 16.
 _NEWER = [
@@ -43,7 +44,6 @@ _NEWER = [
     (0x2CEA2, 0x2CEAD), (0x323B0, 0x33479), (0x3D000, 0x3FC3F),
 ]
 _NEW = "".join(f"{chr(a)}-{chr(b)}" for a, b in _NEWER)
-_HAS_NEW = re.compile(f"[{_NEW}]")
 _ENDINGS, _SPACES = "'s|'t|'re|'ve|'m|'ll|'d", r"\s+(?!\S)|\s+"
 _WORDS = regex.compile(rf"{_ENDINGS}| ?\p{{L}}+| ?\p{{N}}+| ?[^\s\p{{L}}\p{{N}}]+|{_SPACES}")
 _WORDS_WITH_NEW = regex.compile(
@@ -102,8 +102,8 @@ class BytePairModel:
         ids = {t: i for i, t in enumerate(self.token_bytes) if len(t) == 1}
         return np.array([ids[bytes([b])] for b in range(256)], np.int64)
 
-    def words(self, text: str) -> list[str]:
-        """The stretches of a text that are encoded each on their own."""
+    def words(self, text: str, newer: bool = False) -> list[str]:
+        """The stretches of a text that are encoded each on their own; ``newer`` where it may hold newer letters."""
         pieces = [text]
         if any(t in text for t in self.added):
             pieces = re.split("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")", text)
@@ -112,7 +112,7 @@ class BytePairModel:
             if piece in self.added:
                 found.append(piece)
             else:
-                found += (_WORDS_WITH_NEW if _HAS_NEW.search(piece) else _WORDS).findall(piece)
+                found += (_WORDS_WITH_NEW if newer else _WORDS).findall(piece)
         return found
 
     def merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -268,7 +268,8 @@ class BytePairCodec:
         def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             lexicon = Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
             for batch in texts:
-                yield pa.array([ids.tobytes() for part in _parts(batch) for ids in _encode(part, shared.value, lexicon)], pa.binary())
+                for part in _parts(batch):
+                    yield pa.array([ids.tobytes() for ids in _encode(part, shared.value, lexicon)], pa.binary())
 
         return encoded(text.cast("string"))
 
@@ -280,25 +281,24 @@ class BytePairCodec:
         def decoded(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = np.array([*shared.value, b""], object)
             for batch in packed:
-                yield pa.array([b"".join(tokens[np.frombuffer(p or b"", "<u4")]).decode("utf-8", "replace") for p in batch.to_pylist()], pa.string())
+                for at in range(0, len(batch), _ROWS):
+                    part = batch.slice(at, _ROWS).to_pylist()
+                    yield pa.array([b"".join(tokens[np.frombuffer(p or b"", "<u4")]).decode("utf-8", "replace") for p in part], pa.string())
 
         return decoded(ids)
 
 
-def _parts(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in lists of about the same size, so that memory doesn't grow with the batch."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text.as_py() or "")
-        size += len(part[-1])
-        if size > _PART_BYTES:
-            yield part
-            part, size = [], 0
-    yield part
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Texts in slices of about the same size, so that memory doesn't grow with the batch."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // _PART_BYTES
+    starts = [0, *(np.flatnonzero(np.diff(sizes)) + 1)] if len(texts) else []
+    for a, b in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(a, b - a)
 
 
-def _encode(texts: list[str], model: BytePairModel, lexicon: Lexicon) -> list[np.ndarray]:
-    split = [model.words(t) for t in texts]
+def _encode(texts: pa.Array, model: BytePairModel, lexicon: Lexicon) -> list[np.ndarray]:
+    newer = pc.match_substring_regex(texts, f"[{_NEW}]").to_pylist()
+    split = [model.words(t or "", bool(n)) for t, n in zip(texts.to_pylist(), newer)]
     words = pa.array([w for found in split for w in found], pa.string()).dictionary_encode()
     kinds, occurrences = words.dictionary, words.indices.to_numpy()
     data, starts, lengths = _bytes(kinds)
