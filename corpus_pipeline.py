@@ -23,8 +23,7 @@ from workmetrics.sources.sinks import scratch_path
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold, by a model of all labelled documents."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, table(spark, sf_dir, "labels"))
     return docs.where(toxicity(model, spark) < TOXIC_FROM)
 
 

@@ -89,8 +89,7 @@ def _held_out() -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document; a third of the labelled ones is kept out of training."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    known = labels.where(~_held_out()).select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = train_toxicity(docs, labels.where(~_held_out()))
     scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity(model, spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

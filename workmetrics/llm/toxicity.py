@@ -68,50 +68,57 @@ def _slot(codes: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     margin: float = 2.5,
-    max_expressions: int = 1_000_000,
+    most_labelled: int = 1_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learns from (id, text, label) rows; rows with another label than 0 or 1 are left out.
+    """Learns from all documents and the labels of some; labels other than 0 and 1 are left out.
 
     A class gives an expression the discounted share of its documents that hold
     it, plus the discounted mass dealt out by continuation counts that both
-    classes share: in how many contexts the expression occurs. The difference
-    of the two log-likelihoods, beyond ``margin``, is its evidence. All labelled
-    rows are counted; ``max_expressions`` bounds the finished model, which keeps
-    the expressions found in most toxic documents. A fifth of the rows, chosen
-    by a hash of the id, is kept from the counts and sets the logistic curve.
-    Without rows of both classes every document scores 0.
+    classes share: in how many contexts the expression occurs in the whole
+    corpus. The difference of the two log-likelihoods, beyond ``margin``, is its
+    evidence, and every expression of a toxic document with such evidence is kept.
+
+    About ``most_labelled`` labels, chosen by a hash of the id where there are
+    more, are sent to all tasks, so texts stay where they are; they also bound the
+    finished model. A fifth of them sets the logistic curve instead of being
+    counted. Without labels of both classes every document scores 0.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.col(text_col).cast("binary").alias("text"), F.col(label_col).cast("int").alias("label"),
-        (F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(5)) == 0).alias("held"),
-    )
+    labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    share = most_labelled / max(labels.count(), most_labelled)
+    drawn = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit("labelled")), F.lit(1 << 20)) < share * (1 << 20)
+    held = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(5)) == 0
+    chosen = F.broadcast(labels.where(drawn).withColumn("held", held))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, list[np.ndarray]] = {0: [], 1: []}
+            found: dict[int | None, list[np.ndarray]] = {0: [], 1: [], None: []}
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found[label] += [np.unique(np.concatenate(parts)) for parts in [list(expressions(text, LENGTH + 1))] if parts]
             for label, codes in found.items():
                 if codes:
                     longer, n = np.unique(np.concatenate(codes), return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(longer & ((1 << 8 * LENGTH) - 1)), pa.array((longer >> 8 * LENGTH) & 63),
-                         pa.array(n * label), pa.array(n * (1 - label))], ["code", "before", "toxic", "ordinary"],
+                        [pa.array(longer & ((1 << 8 * LENGTH) - 1)), pa.array(longer >> 8 * LENGTH), pa.array(n * (label == 1)), pa.array(n * (label == 0))],
+                        ["code", "before", "toxic", "ordinary"],
                     )
 
-    counts = (
-        rows.where("not held").select("text", "label").mapInArrow(count, "code long, before long, toxic long, ordinary long")
-        .groupBy("code").agg(
-            F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-            F.bit_count(F.bit_or(F.expr("shiftleft(1L, cast(before as int))"))).alias("contexts"),
-        )
+    def contexts(part: int) -> Column:
+        """The different bytes before an expression, of the 64 that share their two high bits."""
+        bit = F.when(F.shiftright("before", 6) == part, F.expr("shiftleft(1L, cast(before & 63 as int))")).otherwise(F.lit(0).cast("long"))
+        return F.bit_count(F.bit_or(bit))
+
+    known = texts.join(chosen, "id", "left").select("text", F.when(~F.col("held"), F.col("label")).alias("label"))
+    counts = materialize(
+        known.mapInArrow(count, "code long, before long, toxic long, ordinary long").groupBy("code")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), sum((contexts(k) for k in range(1, 4)), contexts(0)).alias("contexts"))
     )
-    counts = materialize(counts)
     total = counts.agg(
         F.sum("toxic"), F.sum("ordinary"), F.sum("contexts"), F.count_if(F.col("toxic") > 0), F.count_if(F.col("ordinary") > 0)
     ).first()
@@ -124,15 +131,12 @@ def train_toxicity(
         return F.log((F.greatest(F.col(name) - _DISCOUNT, F.lit(0.0)) + _DISCOUNT * kinds * shared) / float(rows))
 
     evidence = log_likelihood("toxic", total[0], total[3]) - log_likelihood("ordinary", total[1], total[4]) - margin
-    kept = (
-        counts.withColumn("evidence", evidence).where("toxic > 0 and evidence > 0")
-        .orderBy(F.desc("toxic"), "code").limit(max_expressions).select("code", "evidence").toArrow().sort_by("code")
-    )
+    kept = counts.withColumn("evidence", evidence).where("toxic > 0 and evidence > 0").select("code", "evidence").toArrow().sort_by("code")
     if not kept.num_rows:
         return nothing
     model = ToxicityModel(kept["code"].to_numpy(), kept["evidence"].to_numpy(), 1.0, 0.0)
-    evidence = _mean_evidence(model, labelled.sparkSession)(F.col("text"))
-    found = rows.where("held").groupBy("label", F.round(F.log(evidence + _LEAST), 1).alias("x")).count()
+    evidence = _mean_evidence(model, docs.sparkSession)(F.col("text"))
+    found = texts.join(chosen.where("held"), "id").groupBy("label", F.round(F.log(evidence + _LEAST), 1).alias("x")).count()
     slope, offset = _logistic(np.array([[r["label"], r["x"], r["count"]] for r in found.collect()]).reshape(-1, 3))
     return ToxicityModel(model.codes, model.evidence, slope, offset)
 
