@@ -66,6 +66,10 @@ def write_warc(
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = digests.join(firsts, "digest").where("id != first").select("id", "digest", F.col("first").cast("string").alias("first")).distinct()
 
+    unfinished = f"unfinished-{uuid4().hex}"
+    driver_files, driver_folder = FileSystem.from_uri(path)
+    driver_files.create_dir(f"{driver_folder}/{unfinished}", recursive=True)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = FileSystem.from_uri(path)
         part, number, out, temporary, records, size = TaskContext.get().partitionId(), 0, None, "", 0, 0
@@ -84,8 +88,7 @@ def write_warc(
                     continue
                 first = mark["first"] if mark and (mark["id"], mark["digest"]) == (row["id"], row["digest"]) else None
                 if out is None:
-                    files.create_dir(f"{folder}/temporary", recursive=True)
-                    temporary, records, size = f"{folder}/temporary/{uuid4().hex}", 0, 0
+                    temporary, records, size = f"{folder}/{unfinished}/{uuid4().hex}", 0, 0
                     out = files.open_output_stream(temporary, compression=None)
                 member = zlib.compressobj(6, zlib.DEFLATED, 31)
                 data = member.compress(_record("" if row["id"] is None else str(row["id"]), row["url"], row["payload"], first, date)) + member.flush()
@@ -104,6 +107,7 @@ def write_warc(
     dealt = both.repartitionByRange("id").withColumn("digest", F.coalesce("digest", F.sha1("payload")))
     ordered = dealt.sortWithinPartitions("id", "digest", F.col("payload").isNotNull(), "url", "payload")
     ordered.mapInArrow(write, "file string, records long, bytes long").write.parquet(f"{path}/manifest")
+    driver_files.delete_dir(f"{driver_folder}/{unfinished}")  # with what failed tasks left in it
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -133,7 +137,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return names.repartition("file").mapInArrow(
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a stated number, or Spark would merge the few names into one task
+    return names.repartition(tasks, "file").mapInArrow(
         read, "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
     )
 
