@@ -36,12 +36,12 @@ def test_token_ids_equal_the_library(spark, tokenizer_file, lexicon_words):
     texts += [None, "", "", "a" * 100_001, "".join(rng.choices("abcdefgh", k=30_000)), "the  " * 9 + "<|endoftext|>"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int").repartition(3)
     codec = byte_pair_codec(docs, tokenizer_file, lexicon_words=lexicon_words)
-    found = docs.withColumn("packed", codec.encode(F.col("text"))).withColumn("back", codec.decode(F.col("packed"))).collect()
+    found = docs.withColumn("packed", codec.encode(F.col("text"))).withColumn("back", codec.decode(F.col("packed"))).withColumn("both", codec.round_trip(F.col("text"))).collect()
     library = Tokenizer.from_file(tokenizer_file)
     assert len(found) == len(texts)
     for r in found:
         ids = library.encode(r["text"] or "", add_special_tokens=False).ids
-        assert np.frombuffer(r["packed"], "<u4").tolist() == ids
+        assert np.frombuffer(r["packed"], "<u4").tolist() == ids and tuple(r["both"]) == (r["packed"], r["back"])
         assert r["back"] == library.decode(ids, skip_special_tokens=False) == (r["text"] or "")
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from workmetrics.sources.sinks import materialize, scratch_path
 
 #: Text that a worker splits into words at a time, and rows that it decodes at a time.
-_PART_BYTES, _ROWS = 1 << 21, 100
+_PART_BYTES, _ROWS = 1 << 22, 100
 _NEVER = np.iinfo(np.int64).max
 #: First and last code points of letters and digits that tokenizers do not know as such yet: they came after Unicode 16.
 _NEWER = [
@@ -97,6 +97,11 @@ class BytePairModel:
         order = np.argsort(keys)
         return keys[order], order
 
+    @cached_property
+    def pieces(self) -> np.ndarray:
+        """The tokens' bytes, by id."""
+        return np.array([*self.token_bytes, None], object)[:-1]
+
     @cached_property
     def _byte_ids(self) -> np.ndarray:
         ids = {t: i for i, t in enumerate(self.token_bytes) if len(t) == 1}
@@ -262,32 +267,42 @@ class BytePairCodec:
 
     def encode(self, text: Column) -> Column:
         """Token ids as little-endian unsigned 32-bit integers in a row. NULL is encoded as an empty text."""
+        return self._encoded(text, checked=False)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the token ids (``ids``) and the text that they decode to (``text``), by one pass of the workers."""
+        return self._encoded(text, checked=True)
+
+    def _encoded(self, text: Column, checked: bool) -> Column:
         shared, name = self.spark.sparkContext.broadcast(self.model), self.lexicon
 
-        @F.arrow_udf("binary")
+        @F.arrow_udf("struct<ids: binary, text: string>" if checked else "binary")
         def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             lexicon = Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
             for batch in texts:
                 for part in _parts(batch):
-                    yield pa.array([ids.tobytes() for ids in _encode(part, shared.value, lexicon)], pa.binary())
+                    packed = pa.array([ids.tobytes() for ids in _encode(part, shared.value, lexicon)], pa.binary())
+                    yield pa.StructArray.from_arrays([packed, _decode(packed, shared.value.pieces)], ["ids", "text"]) if checked else packed
 
         return encoded(text.cast("string"))
 
     def decode(self, ids: Column) -> Column:
         """The text of packed token ids. Bytes that are not UTF-8 become replacement characters."""
-        shared = self.spark.sparkContext.broadcast(self.model.token_bytes)
+        shared = self.spark.sparkContext.broadcast(self.model)
 
         @F.arrow_udf("string")
         def decoded(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = np.array([*shared.value, b""], object)
             for batch in packed:
                 for at in range(0, len(batch), _ROWS):
-                    part = batch.slice(at, _ROWS).to_pylist()
-                    yield pa.array([b"".join(tokens[np.frombuffer(p or b"", "<u4")]).decode("utf-8", "replace") for p in part], pa.string())
+                    yield _decode(batch.slice(at, _ROWS), shared.value.pieces)
 
         return decoded(ids)
 
 
+def _decode(packed: pa.Array, pieces: np.ndarray) -> pa.Array:
+    return pa.array([b"".join(pieces[np.frombuffer(p or b"", "<u4")]).decode("utf-8", "replace") for p in packed.to_pylist()], pa.string())
+
+
 def _parts(texts: pa.Array) -> Iterator[pa.Array]:
     """Texts in slices of about the same size, so that memory doesn't grow with the batch."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // _PART_BYTES

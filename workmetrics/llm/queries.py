@@ -107,8 +107,8 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of each document, encoded by the tokenizer in TOKENIZER_DIR and decoded again."""
     docs = table(spark, folder, "documents")
     codec = byte_pair_codec(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    found = docs.select("doc_id", codec.round_trip(F.col("text")).alias("t")).select("doc_id", "t.*")
+    return found.select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
