@@ -11,7 +11,7 @@ import pandas as pd
 
 FEEDS = (
     "roster_snapshot", "slot_schedule", "status_interval", "status_change", "queue_job", "offqueue_job",
-    "evaluation", "nps_response", "commendation", "csat_response", "adjustment_rule", "sla_target",
+    "evaluation", "nps_response", "commendation", "csat_response", "case_assignment", "adjustment_rule", "sla_target",
 )
 
 

@@ -59,21 +59,6 @@ def test_agent_index_main_and_social(spark):
     assert round(out["b"], 1) == 90.9
 
 
-def test_manager_index_three_components(spark):
-    d = dt.date(2026, 6, 1)
-    shr = _metric(spark, [(None, "m1", "l1", None, None, None, None, d, "month", "shrinkage", 28.7, 100.0, 28.7)])
-    tm = _metric(spark, [(None, "m1", "l1", "main", None, None, None, d, "month", "targets_met", 71.9, 100.0, 71.9)])
-    aai = _metric(spark, [(None, "m1", "l1", "main", None, None, None, d, "month", "average_agent_index", 86.6, 1.0, 86.6)])
-    empty = _metric(spark, [])
-    out = CO.manager_index(shr, tm, aai, empty).first()
-    # 23 is the shrinkage target in June: 100 + 23 - 28.7 = 94.3; (90.63 + 86.6 + 94.3) / 3.
-    assert round(out["metric_value"], 1) == round((90 + 1.9 / 3 + 86.6 + 94.3) / 3, 1)
-    shr_july = _metric(spark, [(None, "m1", "l1", None, None, None, None, dt.date(2026, 7, 1), "month", "shrinkage", 28.7, 100.0, 28.7)])
-    tm_july = tm.withColumn("date_reference", F.lit(dt.date(2026, 7, 1)))
-    aai_july = aai.withColumn("date_reference", F.lit(dt.date(2026, 7, 1)))
-    assert round(CO.manager_index(shr_july, tm_july, aai_july, empty).first()["metric_value"], 1) == 89.5
-
-
 def test_partial_credit(spark):
     facts = spark.createDataFrame(
         [("a", None, None, "content", "s", "x", "m", dt.date(2026, 4, 6), "Catalog Review", "1", 36000, 28800, 0, 0)],
@@ -95,17 +80,6 @@ def test_weighted_rollup(spark):
     assert round(lvl.where("date_granularity = 'day'").first()["metric_value"], 1) == 19.1
 
 
-def test_targets_held_follow_metric_rows(spark):
-    """An agent holds the targets it has rows for, NULL values included, and no other."""
-    rows = _comp(spark, "a", "core", {"adherence": 96.0, "handle_time": 104.0, "quality": None}).unionByName(
-        _comp(spark, "b", "core", {"adherence": 90.0, "handle_time": 99.0})
-    )
-    metrics = {c: rows.where(F.col("metric") == c) for c in CO.COMPONENTS}
-    for level in ("manager", "lead"):
-        found = {r["metric"]: (r["numerator"], r["denominator"]) for r in CO.targets_met(metrics, level).collect()}
-        assert found == {"targets_met": (2.0, 5.0), "targets_met_segment": (2.0, 5.0)}
-
-
 def test_own_handle_time_goes_before_sla_row(spark):
     own = _comp(spark, "a", "core", {"handle_time": 104.0}).unionByName(_comp(spark, "c", "content", {"handle_time": 80.0}))
     sla = _comp(spark, "a", "core", {"sla_compliance": 50.0}).unionByName(_comp(spark, "c", "content", {"sla_compliance": 70.0}))

@@ -25,10 +25,11 @@ from workmetrics.plans import facts as FA
 from workmetrics.plans import metrics as ME
 from workmetrics.plans import reports as RE
 from workmetrics.plans import roster as RO
+from workmetrics.plans import targets as TA
+from workmetrics.plans import workforce as WF
 from workmetrics.plans.build import Build
 from workmetrics.plans.identity import identity_components as _identity_components
 from workmetrics.plans.publish import publish_run_snapshot as _publish, resolve_period_end
-from workmetrics.schemas import FEED_SCHEMAS
 from workmetrics.sources import rule_sheet as RS
 from workmetrics.sources.feeds import Feeds, feed_path
 from workmetrics.sources.sinks import scratch_path, shared_dir, write_single_csv
@@ -242,6 +243,52 @@ def weekly_improved_benchmarks(spark: SparkSession, base: str) -> DataFrame:
     return BM.weekly_improved_benchmarks(Build(spark, base).improved_benchmarks)
 
 
+def handle_time_without_replacement(spark: SparkSession, base: str) -> DataFrame:
+    """Handle time of every agent before the content team's rows give way to SLA rows, which ``replaced`` marks."""
+    replaced = F.coalesce(F.lower("team") == "content", F.lit(False))
+    return Build(spark, base).handle_time_raw.withColumn("replaced", replaced)
+
+
+def occupied_slot_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Occupied slots with their id and scheduled label, to audit what label rules change."""
+    return Build(spark, base).occupied_slots_labelled.select(
+        "slot_id", *FA.FACT_DIMS, "date", "slot_time", "activity_type_required", "activity_label", "required_minutes", "occupancy_minutes"
+    )
+
+
+# Workforce reports --------------------------------------------------------------
+
+
+def squad_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly jobs and handled time per squad, by the agent's squad when the month began."""
+    f = Feeds(spark, base)
+    return WF.squad_workload(f.queue_job, f.offqueue_job, RO.validity_ranges(f.roster_snapshot))
+
+
+def roster_with_static_months(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly roster with the content team's current state in every known month."""
+    return WF.roster_with_static_months(Build(spark, base).roster)
+
+
+def interval_staffing(spark: SparkSession, base: str) -> DataFrame:
+    """Scheduled, connected and working agents per squad and half hour."""
+    b = Build(spark, base)
+    f = b.feeds
+    return WF.interval_staffing(f.slot_schedule, b.activity, f.queue_job, f.offqueue_job, b.roster)
+
+
+def case_journeys(spark: SparkSession, base: str) -> DataFrame:
+    """How each case passed from agent to agent."""
+    return WF.case_journeys(Feeds(spark, base).case_assignment)
+
+
+def unrostered_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Work that metrics leave out because its agent has no active roster row that month."""
+    b = Build(spark, base)
+    names = ("slot_schedule", "queue_job", "offqueue_job", "evaluation", "nps_response", "commendation")
+    return WF.unrostered_activity({n: getattr(b.feeds, n) for n in names}, b.roster)
+
+
 # Composites -------------------------------------------------------------------
 
 
@@ -266,10 +313,30 @@ def targets_met(spark: SparkSession, base: str) -> DataFrame:
     return Build(spark, base, materialize=True).targets_met
 
 
+def targets_met_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Targets held and met per component for every manager and lead, with segment totals."""
+    return Build(spark, base, materialize=True).targets_met_rows
+
+
+def improved_benchmark_units(spark: SparkSession, base: str) -> DataFrame:
+    """Every benchmark that core and fraud managers are judged on, beside that of the month before."""
+    return Build(spark, base).improved_benchmark_units
+
+
+def manager_index_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Manager index with the score of each component."""
+    return Build(spark, base, materialize=True).manager_index_rows
+
+
+def group_manager_index(spark: SparkSession, base: str) -> DataFrame:
+    """Manager index of whole squads and districts, whoever manages them."""
+    b = Build(spark, base, materialize=True)
+    return TA.group_manager_index(b.shrinkage, b.target_metrics, b.agent_index, b.improved_benchmark_units)
+
+
 def newcomer_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Newcomers' mean index over tenured agents' mean."""
-    b = Build(spark, base, materialize=True)
-    return CO.newcomer_ratio(b.agent_index, b.roster)
+    return Build(spark, base, materialize=True).newcomer_ratio
 
 
 def manager_index(spark: SparkSession, base: str) -> DataFrame:
@@ -279,7 +346,7 @@ def manager_index(spark: SparkSession, base: str) -> DataFrame:
 
 def average_manager_index(spark: SparkSession, base: str) -> DataFrame:
     """Mean manager index per lead."""
-    return CO.average_manager_index(Build(spark, base, materialize=True).manager_index)
+    return Build(spark, base, materialize=True).average_manager_index
 
 
 def weighted_manager_index(spark: SparkSession, base: str) -> DataFrame:
@@ -354,13 +421,7 @@ def metric_quartiles(spark: SparkSession, base: str) -> DataFrame:
 
 def performance_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Every metric row in one table with a display team."""
-    b = Build(spark, base, materialize=True)
-    tables = [
-        *b.agent_metric_tables, b.sla_compliance_partial, b.agent_index, b.average_agent_index,
-        CO.newcomer_ratio(b.agent_index, b.roster), b.targets_met, b.manager_index,
-        CO.average_manager_index(b.manager_index), b.improved_benchmarks,
-    ]
-    return published(spark, CO.scorecard(tables, b.roster), "performance_scorecard", "composites")
+    return published(spark, Build(spark, base, materialize=True).scorecard, "performance_scorecard", "composites")
 
 
 # Rules, checks and reports ----------------------------------------------------
@@ -379,13 +440,13 @@ def sync_rule_tables(spark: SparkSession, base: str) -> DataFrame:
 def feed_quality_checks(spark: SparkSession, base: str) -> DataFrame:
     """Declared data-quality checks over every raw feed."""
     f = Feeds(spark, base)
-    return AU.feed_quality_checks({name: getattr(f, name) for name in FEED_SCHEMAS})
+    return AU.feed_quality_checks({name: spark.read.parquet(feed_path(f.base, name)) for name in AU.FEED_SPECS})  # with the columns that the files have
 
 
 def quarantine_feed_rows(spark: SparkSession, base: str) -> DataFrame:
     """Splits each feed into valid and quarantined rows and stores both."""
     f = Feeds(spark, base)
-    return AU.quarantine_feed_rows({name: getattr(f, name) for name in FEED_SCHEMAS}, scratch_path(spark, "quarantine"))
+    return AU.quarantine_feed_rows({name: getattr(f, name) for name in AU.FEED_SPECS}, scratch_path(spark, "quarantine"))
 
 
 def metric_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -516,46 +577,51 @@ def rebuild_to_latest(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+#: Published tables in dependency order: layer, table name, the build's table.
+REFRESHED = (
+    ("dimensions", "monthly_roster", "roster"), ("feeds", "activity_intervals", "activity"),
+    *(("facts", name, name) for name in (
+        "adherent_slots", "occupied_slots", "job_facts", "sla_jobs", "shrinkage_slots", "quality_facts", "nps_facts", "commendation_facts", "csat_facts",
+    )),
+    *(("metrics", f"{name}_metric", name) for name in (
+        "adherence", "sla_compliance", "handle_time", "normalized_occupancy", "shrinkage", "quality", "nps", "csat", "commendations", "improved_benchmarks",
+    )),
+    ("metrics", "job_benchmarks", "job_benchmarks"),
+    *(("composites", name, name) for name in (
+        "agent_index", "average_agent_index", "newcomer_ratio", "targets_met", "manager_index", "average_manager_index", "scorecard",
+    )),
+)
+
+
+def refresh(b: Build, root: str) -> DataFrame:
+    """Publishes every table of a build under one run id and returns the registry."""
+    ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    for layer, name, table in REFRESHED:
+        _publish(getattr(b, table), root, name, run_id(b.spark), ts, b.start, b.end, layer)
+    return b.spark.read.parquet(os.path.join(root, "registry"))
+
+
 def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Builds and publishes every feed, fact, metric and composite in dependency order
     under one run id; returns the registry rows of the run."""
-    b = Build(spark, base, materialize=True)
-    steps = [
-        ("dimensions", "monthly_roster", lambda: b.roster),
-        ("feeds", "activity_intervals", lambda: b.activity),
-        ("facts", "adherent_slots", lambda: b.adherent_slots),
-        ("facts", "occupied_slots", lambda: b.occupied_slots),
-        ("facts", "job_facts", lambda: b.job_facts),
-        ("facts", "sla_jobs", lambda: b.sla_jobs),
-        ("facts", "shrinkage_slots", lambda: b.shrinkage_slots),
-        ("facts", "quality_facts", lambda: b.quality_facts),
-        ("facts", "nps_facts", lambda: b.nps_facts),
-        ("facts", "commendation_facts", lambda: b.commendation_facts),
-        ("facts", "csat_facts", lambda: b.csat_facts),
-        ("metrics", "adherence_metric", lambda: b.adherence),
-        ("metrics", "sla_compliance_metric", lambda: b.sla_compliance),
-        ("metrics", "handle_time_metric", lambda: b.handle_time),
-        ("metrics", "normalized_occupancy_metric", lambda: b.normalized_occupancy),
-        ("metrics", "shrinkage_metric", lambda: b.shrinkage),
-        ("metrics", "quality_metric", lambda: b.quality),
-        ("metrics", "nps_metric", lambda: b.nps),
-        ("metrics", "csat_metric", lambda: b.csat),
-        ("metrics", "commendations_metric", lambda: b.commendations),
-        ("metrics", "job_benchmarks", lambda: b.job_benchmarks),
-        ("metrics", "improved_benchmarks_metric", lambda: b.improved_benchmarks),
-        ("composites", "agent_index", lambda: b.agent_index),
-        ("composites", "average_agent_index", lambda: b.average_agent_index),
-        ("composites", "targets_met", lambda: b.targets_met),
-        ("composites", "manager_index", lambda: b.manager_index),
-    ]
-    rid = run_id(spark)
-    ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    root = scratch_path(spark, "refresh")
-    out = None
-    for layer, name, make in steps:
-        row = _publish(make(), root, name, rid, ts, layer=layer)
-        out = row if out is None else out.unionByName(row)
-    return spark.read.parquet(os.path.join(root, "registry"))
+    return refresh(Build(spark, base, materialize=True), scratch_path(spark, "refresh"))
+
+
+def period_metrics(
+    spark: SparkSession, base: str, start: dt.date = dt.date(2026, 3, 1), end: dt.date = dt.date(2026, 3, 31)
+) -> DataFrame:
+    """All tables of one period, published; returns the agents' metric rows.
+
+    Scans reach back only as far as benchmarks need. Handle time keeps the
+    content team's own rows.
+    """
+    b = Build(spark, base, start, end, materialize=True)
+    refresh(b, scratch_path(spark, "period"))
+    tables = [b.adherence, b.handle_time_raw, b.sla_compliance, b.normalized_occupancy, b.shrinkage, b.quality, b.nps, b.csat, b.commendations]
+    rows = tables[0]
+    for table in tables[1:]:
+        rows = rows.unionByName(table)
+    return rows.where(F.col("agent").isNotNull())
 
 
 # Streaming --------------------------------------------------------------------

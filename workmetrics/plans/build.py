@@ -8,6 +8,10 @@ session's checkpoint folder: the monthly roster, the job and occupied-slot
 facts, and every agent metric. Composite plans then start from stored rows,
 not from the whole lineage. A fact read by one metric only is not stored
 apart; it runs inside that metric's job.
+
+With ``start`` and ``end`` only facts dated in that period are published and
+scored, and feeds are read only as far back as benchmarks and complete facts
+need them.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from workmetrics.plans import composites as CO
 from workmetrics.plans import facts as FA
 from workmetrics.plans import metrics as ME
 from workmetrics.plans import roster as RO
+from workmetrics.plans import targets as TA
 from workmetrics.sources.feeds import Feeds
 from workmetrics.sources.sinks import materialize
 
@@ -49,12 +54,14 @@ class Build:
         self,
         spark: SparkSession,
         base: str,
-        start: dt.date | str | None = None,
-        end: dt.date | str | None = None,
+        start: dt.date | None = None,
+        end: dt.date | None = None,
         materialize: bool = False,
     ):
         self.spark = spark
-        self.feeds = Feeds(spark, base)
+        if (start is None) != (end is None):
+            raise ValueError("a period needs both its first and its last day")
+        self.feeds = Feeds(spark, base, start, end)
         self.start = start
         self.end = end
         self.materialize = materialize
@@ -64,6 +71,10 @@ class Build:
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.materialize else df
 
+    def _dated(self, facts: DataFrame) -> DataFrame:
+        """The facts of the build's period."""
+        return facts if self.start is None else facts.where(F.col("date").between(F.lit(self.start), F.lit(self.end)))
+
     def store_layers(self, layers: Sequence[Sequence[str]] = STORED_LAYERS) -> None:
         """Checkpoints the stored tables layer by layer, each layer's tables as concurrent jobs.
 
@@ -89,14 +100,12 @@ class Build:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return AC.activity_intervals(
-            self.feeds.status_interval, self.feeds.status_change, self.feeds.roster_snapshot, self.start, self.end
-        )
+        return AC.activity_intervals(self.feeds.status_interval, self.feeds.status_change, self.feeds.roster_snapshot)
 
     # Facts -----------------------------------------------------------------
     @cached_property
     def adherent_slots(self) -> DataFrame:
-        return FA.adherent_slots(self.feeds.slot_schedule, self.activity, self.roster)
+        return self._dated(FA.adherent_slots(self.feeds.slot_schedule, self.activity, self.roster))
 
     @cached_property
     def occupied_slots_labelled(self) -> DataFrame:
@@ -105,7 +114,7 @@ class Build:
 
     @cached_property
     def occupied_slots(self) -> DataFrame:
-        return self.occupied_slots_labelled.select(
+        return self._dated(self.occupied_slots_labelled).select(
             *FA.FACT_DIMS, "date", "slot_time", "activity_type_required", "required_minutes", "occupancy_minutes"
         )
 
@@ -116,31 +125,32 @@ class Build:
 
     @cached_property
     def job_facts(self) -> DataFrame:
-        return self.job_facts_full.select(*FA.JOB_FACT_COLUMNS)
+        return self._dated(self.job_facts_full).select(*FA.JOB_FACT_COLUMNS)
 
     @cached_property
     def sla_jobs(self) -> DataFrame:
-        return FA.sla_jobs(self.feeds.offqueue_job, self.feeds.sla_target, self.roster)
+        # A ticket's work before and after the period belongs to it.
+        return self._dated(FA.sla_jobs(self.feeds.whole("offqueue_job"), self.feeds.sla_target, self.roster))
 
     @cached_property
     def shrinkage_slots(self) -> DataFrame:
-        return FA.shrinkage_slots(self.feeds.slot_schedule, self.roster)
+        return self._dated(FA.shrinkage_slots(self.feeds.slot_schedule, self.roster))
 
     @cached_property
     def quality_facts(self) -> DataFrame:
-        return FA.quality_facts(self.feeds.evaluation, self.roster)
+        return self._dated(FA.quality_facts(self.feeds.evaluation, self.roster))
 
     @cached_property
     def nps_facts(self) -> DataFrame:
-        return FA.nps_facts(self.feeds.nps_response, self.roster)
+        return self._dated(FA.nps_facts(self.feeds.nps_response, self.roster))
 
     @cached_property
     def commendation_facts(self) -> DataFrame:
-        return FA.commendation_facts(self.feeds.commendation, self.roster)
+        return self._dated(FA.commendation_facts(self.feeds.commendation, self.roster))
 
     @cached_property
     def csat_facts(self) -> DataFrame:
-        return FA.csat_facts(self.feeds.csat_response, self.roster, self.rules)
+        return self._dated(FA.csat_facts(self.feeds.csat_response, self.roster, self.rules))
 
     # Agent metrics ---------------------------------------------------------
     @cached_property
@@ -157,7 +167,7 @@ class Build:
 
     @cached_property
     def handle_time_raw(self) -> DataFrame:
-        return self._keep(ME.handle_time_raw(self.job_facts_full, self.rules))
+        return self._keep(ME.handle_time_raw(self.job_facts_full, self.rules, self._dated))
 
     @cached_property
     def handle_time(self) -> DataFrame:
@@ -181,7 +191,7 @@ class Build:
 
     @cached_property
     def normalized_occupancy(self) -> DataFrame:
-        return self._keep(ME.normalized_occupancy(self.occupied_slots_labelled, self.rules))
+        return self._keep(ME.normalized_occupancy(self.occupied_slots_labelled, self.rules, self._dated))
 
     @cached_property
     def shrinkage(self) -> DataFrame:
@@ -236,18 +246,39 @@ class Build:
     def average_agent_index(self) -> DataFrame:
         return CO.average_index(self.agent_index)
 
+    @cached_property
+    def target_metrics(self) -> dict[str, DataFrame]:
+        """Agent metric tables that carry a target, handle time with the content team's own rows."""
+        self.store_layers()
+        return {
+            "adherence": self.adherence, "handle_time": self.handle_time_raw, "sla_compliance": self.sla_compliance,
+            "normalized_occupancy": self.normalized_occupancy, "quality": self.quality, "csat": self.csat, "nps": self.nps,
+            "commendations": self.commendations,
+        }
+
+    @cached_property
+    def targets_met_rows(self) -> DataFrame:
+        return self._keep(TA.targets_met_rows(self.target_metrics))
+
     @cached_property
     def targets_met(self) -> DataFrame:
-        by_lead = CO.targets_met(self.component_metrics, "lead").where(F.col("metric") == "targets_met")
-        return CO.targets_met(self.component_metrics, "manager").unionByName(by_lead)
+        return TA.targets_met(self.targets_met_rows)
 
     @cached_property
-    def manager_index(self) -> DataFrame:
+    def improved_benchmark_units(self) -> DataFrame:
+        return self._keep(TA.improved_benchmark_units(self.job_benchmarks, self.occupancy_slots_adjusted))
+
+    @cached_property
+    def manager_index_rows(self) -> DataFrame:
         self.store_layers()
         return self._keep(
-            CO.manager_index(self.shrinkage, self.targets_met, self.average_agent_index, self.improved_benchmarks)
+            TA.manager_index_rows(self.shrinkage, self.targets_met_rows, self.average_agent_index, self.improved_benchmark_units)
         )
 
+    @cached_property
+    def manager_index(self) -> DataFrame:
+        return TA.manager_index(self.manager_index_rows)
+
     @cached_property
     def agent_metric_tables(self) -> list[DataFrame]:
         self.store_layers()
@@ -256,6 +287,22 @@ class Build:
             self.quality, self.nps, self.csat, self.commendations,
         ]
 
+    @cached_property
+    def newcomer_ratio(self) -> DataFrame:
+        return CO.newcomer_ratio(self.agent_index, self.roster)
+
+    @cached_property
+    def average_manager_index(self) -> DataFrame:
+        return CO.average_manager_index(self.manager_index)
+
+    @cached_property
+    def scorecard(self) -> DataFrame:
+        tables = [
+            *self.agent_metric_tables, self.sla_compliance_partial, self.agent_index, self.average_agent_index, self.newcomer_ratio,
+            self.targets_met, self.manager_index, self.average_manager_index, self.improved_benchmarks,
+        ]
+        return CO.scorecard(tables, self.roster)
+
     def named_metrics(self, names: list[str]) -> dict[str, DataFrame]:
         self.store_layers()
         table = {

@@ -20,7 +20,6 @@ from workmetrics.functions.scores import (
     capped_score,
     commendation_score,
     handle_time_score,
-    improved_benchmarks_score,
     meets_target,
     shrinkage_score,
     targets_met_score,
@@ -172,39 +171,6 @@ def average_index(index: DataFrame, metric: str = "average_agent_index") -> Data
     return to_metric(agg.withColumnRenamed("_seg", "team"), metric, "_num", "_den", ratio_value("_num", "_den", 1.0))
 
 
-def targets_met(
-    metrics: Mapping[str, DataFrame],
-    level: str = "manager",
-    cutover: dt.date = policy.CUTOVER,
-    targets: Sequence[tuple[str, str, float]] = policy.TARGETS,
-) -> DataFrame:
-    """Targets met over targets held by a manager's (or lead's) agents, per segment, with segment totals.
-
-    An agent holds the target of each component of its segment and era that
-    has a metric row; a NULL value misses it. In the main segment an agent
-    without a handle-time value is left out.
-    """
-    held = agent_components(metrics, cutover).where("held")
-    by_metric = {m: (op, t) for m, op, t in targets}
-    met = F.lit(False)
-    for comp, metric_name in COMPONENT_METRICS.items():
-        op, t = by_metric[metric_name]
-        met = F.when(F.col("component") == comp, F.coalesce(meets_target(F.col("raw_value"), op, t), F.lit(False))).otherwise(met)
-    per_agent = held.groupBy("agent", *ORG_DIMENSIONS, *BUCKET, "segment").agg(
-        F.sum(met.cast("int")).alias("_met"),
-        F.count(F.lit(1)).alias("_held"),
-        F.max(((F.col("component") == "handle_time") & F.col("raw_value").isNotNull()).cast("int")).alias("_has_ht"),
-    ).where((F.col("segment") != "main") | (F.col("_has_ht") == 1))
-    keys = ["manager", "lead"] if level == "manager" else ["lead"]
-    agg = per_agent.groupBy(*keys, "segment", *BUCKET).agg(
-        F.sum("_met").alias("_num"), F.sum("_held").alias("_den")
-    )
-    rows = to_metric(agg.withColumnRenamed("segment", "team"), "targets_met", "_num", "_den")
-    totals = per_agent.groupBy("segment", *BUCKET).agg(F.sum("_met").alias("_num"), F.sum("_held").alias("_den"))
-    total_rows = to_metric(totals.withColumnRenamed("segment", "team"), "targets_met_segment", "_num", "_den")
-    return rows.unionByName(total_rows)
-
-
 def newcomer_ratio(
     index: DataFrame,
     roster: DataFrame,
@@ -262,32 +228,6 @@ def manager_components(
     return j
 
 
-def manager_index(
-    shrinkage_metric: DataFrame,
-    targets: DataFrame,
-    average_agent: DataFrame,
-    improved: DataFrame,
-    cutover: dt.date = policy.CUTOVER,
-) -> DataFrame:
-    """Composite manager index: mean of 3 or 4 piecewise component scores.
-
-    Shrinkage scores 100 up to its target (relaxed in two months); targets
-    met are rescaled from 70; improved benchmarks count only for buckets
-    before they were retired. A missing component scores 0.
-    """
-    j = manager_components(shrinkage_metric, targets, average_agent, improved).where(composite_grain_filter(cutover))
-    relaxed = (F.col("date_granularity") == "month") & F.col("date_reference").isin(*[lit_date(d) for d in policy.SHRINKAGE_RELAXED_MONTHS])
-    target = F.when(relaxed, F.lit(policy.SHRINKAGE_RELAXED_TARGET)).otherwise(F.lit(policy.SHRINKAGE_TARGET))
-    s1 = F.coalesce(shrinkage_score("v_shrinkage", target), F.lit(0.0))
-    s2 = F.coalesce(targets_met_score("v_targets_met"), F.lit(0.0))
-    s3 = F.coalesce(F.col("v_average_agent_index"), F.lit(0.0))
-    with_imp = F.col("date_reference") < lit_date(policy.IMPROVED_BENCHMARKS_UNTIL)
-    s4 = F.coalesce(improved_benchmarks_score("v_improved"), F.lit(0.0))
-    num = s1 + s2 + s3 + F.when(with_imp, s4).otherwise(F.lit(0.0))
-    den = F.when(with_imp, F.lit(4.0)).otherwise(F.lit(3.0))
-    return to_metric(j, "manager_index", num, den, num / den)
-
-
 def weighted_manager_index(
     shrinkage_metric: DataFrame,
     targets: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,10 +144,13 @@ def suppress_contribution(facts: DataFrame, rules: DataFrame) -> DataFrame:
     return R.drop_matching(facts, sup, R.rule_condition())
 
 
-def handle_time_raw(job_facts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Actual over benchmark-expected seconds per agent and bucket (content rows included)."""
+def handle_time_raw(job_facts: DataFrame, rules: DataFrame, chosen: Callable[[DataFrame], DataFrame] = lambda jobs: jobs) -> DataFrame:
+    """Actual over benchmark-expected seconds per agent and bucket (content rows included).
+
+    All jobs enter the benchmarks; ``chosen`` picks those that are scored.
+    """
     finished, bench = handle_time_base(job_facts, rules)
-    scored = suppress_contribution(scored_jobs(finished), rules)
+    scored = suppress_contribution(scored_jobs(chosen(finished)), rules)
     priced = scored.withColumn("benchmark_month", F.trunc("date", "month")).join(
         bench, ["job_key", "benchmark_month"], "left"
     )
@@ -282,11 +286,14 @@ def attach_occupancy_benchmark(slots: DataFrame, bench: DataFrame) -> DataFrame:
     return s.join(b, cond, "left").drop("_bm", "_bs", "_be", "_m", "_d", "_s")
 
 
-def normalized_occupancy(occupied: DataFrame, rules: DataFrame) -> DataFrame:
-    """Occupancy percent over the cohort benchmark; a bucket uses the largest benchmark of its months."""
+def normalized_occupancy(occupied: DataFrame, rules: DataFrame, chosen: Callable[[DataFrame], DataFrame] = lambda slots: slots) -> DataFrame:
+    """Occupancy percent over the cohort benchmark; a bucket uses the largest benchmark of its months.
+
+    All slots enter the benchmarks; ``chosen`` picks those that are scored.
+    """
     slots = adjusted_occupied_slots(occupied, rules)
     bench = occupancy_benchmarks(slots)
-    scored = attach_occupancy_benchmark(suppress_contribution(slots, rules), bench)
+    scored = attach_occupancy_benchmark(suppress_contribution(chosen(slots), rules), bench)
     agg = aggregate_by_grain(
         scored,
         {"_occ": F.col("occupancy_minutes"), "_req": F.col("required_minutes")},

@@ -136,17 +136,17 @@ def validity_months(ranges: DataFrame, horizon: dt.date = policy.VALIDITY_HORIZO
 
 
 def attach_validity(facts: DataFrame, ranges: DataFrame, date_col: str = "date") -> DataFrame:
-    """Range join: the squad valid in the month of each fact (valid_from <= month < valid_to).
+    """Adds ``valid_squad``: the agent's squad on the first day of the fact's month (valid_from <= month < valid_to), or NULL.
 
-    Ranges are expanded to months first so the join is an equi join on (agent, month).
+    Only an agent's distinct months meet their ranges, so a busy agent adds no
+    work there, and the facts join the result on (agent, month).
     """
-    months = validity_months(ranges).select(
-        F.col("agent").alias("_va"), F.col("month").alias("_vm"), F.col("squad").alias("valid_squad")
-    )
-    f = facts.withColumn("_fm", F.trunc(F.col(date_col), "month"))
-    return f.join(months, (F.col("agent") == F.col("_va")) & (F.col("_fm") == F.col("_vm")), "left").drop(
-        "_fm", "_va", "_vm"
+    month = F.trunc(F.col(date_col), "month")
+    months = facts.select("agent", month.alias("_month")).distinct()
+    valid = months.join(ranges.select("agent", F.col("squad").alias("valid_squad"), "valid_from", "valid_to"), "agent").where(
+        (F.col("valid_from") <= F.col("_month")) & (F.col("_month") < F.col("valid_to"))
     )
+    return facts.withColumn("_month", month).join(valid.drop("valid_from", "valid_to"), ["agent", "_month"], "left").drop("_month")
 
 
 def modal_team(roster: DataFrame) -> DataFrame:

@@ -51,6 +51,10 @@ FEED_SCHEMAS: dict[str, str] = {
         "requested_by STRING, target_squad STRING, q1 INT, q2 INT, q3 INT, q4 INT, q5 INT, "
         "q6 INT, q7 INT, q8 INT, nps INT"
     ),
+    "case_assignment": (
+        "assignment_id BIGINT, case_number STRING, agent_email STRING, channel STRING, "
+        "case_assignment_time TIMESTAMP_NTZ, case_unassignment_time TIMESTAMP_NTZ, unassignment_reason STRING"
+    ),
     "adjustment_rule": (
         "rule_id BIGINT, rule_kind STRING, approved STRING, scope STRING, agent STRING, "
         "lead STRING, squad STRING, team STRING, date_from STRING, date_to STRING, "

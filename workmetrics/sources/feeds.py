@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workmetrics.schemas import FEED_SCHEMAS
@@ -28,86 +29,66 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(base, name))
 
 
+#: For a build of one period: the columns in which a feed's rows start and end, and the months that tables look back.
+#: Benchmarks pool five months and compare with the month before; a feed that is not listed is read whole.
+SCAN_WINDOWS = {
+    "slot_schedule": ("date", "date", 1),
+    "queue_job": ("date", "date", 5),
+    "offqueue_job": ("date", "date", 5),
+    "status_interval": ("event_ts", "next_event_ts", 0),
+    "nps_response": ("case_closed_date", "case_closed_date", 0),
+}
+#: Feeds that may be absent: then they have no rows.
+OPTIONAL_FEEDS = ("adjustment_rule",)
+
+
 class Feeds:
-    """Lazy accessor for the raw feeds under one folder: ``Feeds(spark, base).slot_schedule``."""
+    """Lazy accessor for the raw feeds under one folder: ``Feeds(spark, base).slot_schedule``.
+
+    With a period, feeds are read only from the days that its tables depend on;
+    ``whole`` reads all of a feed.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, start: dt.date | None = None, end: dt.date | None = None):
         self.spark = spark
         self.base = base
+        self.start, self.end = start, end
         ensure_utc(spark)
 
+    def whole(self, name: str) -> DataFrame:
+        if name in OPTIONAL_FEEDS:
+            return optional_scan(self.spark, feed_path(self.base, name), FEED_SCHEMAS[name])
+        return read_feed(self.spark, self.base, name)
+
     def __getattr__(self, name: str) -> DataFrame:
-        if name in FEED_SCHEMAS:
-            return read_feed(self.spark, self.base, name)
-        raise AttributeError(name)
-
-
-def period_scan(
-    df: DataFrame,
-    date_col: str,
-    start: dt.date | str | None = None,
-    end: dt.date | str | None = None,
-    lookback_months: int = 0,
-) -> DataFrame:
-    """Rows whose ``date_col`` lies in [start, end], inclusive.
-
-    No filter is applied unless both bounds are given. ``lookback_months``
-    moves the start to the first of the month N months earlier. The filter
-    compares the bare column with literals so it reaches the Parquet scan.
+        if name not in FEED_SCHEMAS:
+            raise AttributeError(name)
+        feed = self.whole(name)
+        if self.start is None or name not in SCAN_WINDOWS:
+            return feed
+        first, last, months = SCAN_WINDOWS[name]
+        return period_scan(feed, first, last, self.start, self.end, months)
+
+
+def period_scan(df: DataFrame, first: str, last: str, start: dt.date, end: dt.date, months_back: int = 0) -> DataFrame:
+    """Rows that reach from ``first`` to ``last`` and touch the months of [start, end], or up to ``months_back`` earlier ones.
+
+    Two more days on both sides cover night shifts, time zones and clock
+    corrections. The bare columns are compared with literals, so the filter
+    reaches the Parquet scan.
     """
-    if start is None or end is None:
-        return df
-    lo = F.lit(start).cast("date")
-    if lookback_months:
-        lo = F.add_months(F.trunc(lo, "month"), -lookback_months)
-    return df.where(F.col(date_col).between(lo, F.lit(end).cast("date")))
+    month = start.year * 12 + start.month - 1 - months_back
+    low = dt.date(month // 12, month % 12 + 1, 1) - dt.timedelta(days=2)
+    high = (end.replace(day=1) + dt.timedelta(days=32)).replace(day=1) + dt.timedelta(days=2)
+    kind = df.schema[first].dataType
+    return df.where((F.col(last) >= F.lit(low).cast(kind)) & (F.col(first) < F.lit(high).cast(kind)))
 
 
-def optional_scan(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
-    """A table that may be absent: a missing path means no rows, with the right schema."""
-    if path and os.path.exists(path):
+def optional_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that may be absent, on any storage that Spark reads: a missing path means no rows."""
+    try:
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def conform_schema(df: DataFrame, schema: str | list[tuple[str, str]]) -> DataFrame:
-    """Select, order and cast to a declared schema; a missing column is an error."""
-    if isinstance(schema, str):
-        cols = _ddl_pairs(schema)
-    else:
-        cols = list(schema)
-    missing = [c for c, _ in cols if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
-
-
-def _ddl_pairs(ddl: str) -> list[tuple[str, str]]:
-    out, depth, cur = [], 0, ""
-    for ch in ddl:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            out.append(cur.strip())
-            cur = ""
-        else:
-            cur += ch
-    if cur.strip():
-        out.append(cur.strip())
-    pairs = []
-    for item in out:
-        name, typ = item.split(" ", 1)
-        pairs.append((name, typ.strip()))
-    return pairs
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def latest_loaded_date(df: DataFrame, date_col: str | Column) -> Column:
-    """The newest date present, as a one-row aggregate expression."""
-    c = F.col(date_col) if isinstance(date_col, str) else date_col
-    return F.max(c)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
