@@ -29,10 +29,10 @@ from workmetrics.plans import targets as TA
 from workmetrics.plans import workforce as WF
 from workmetrics.plans.build import Build
 from workmetrics.plans.identity import identity_components as _identity_components
-from workmetrics.plans.publish import publish_run_snapshot as _publish, resolve_period_end
+from workmetrics.plans.publish import publish_run_snapshot as _publish, replace_period, resolve_period_end
 from workmetrics.sources import rule_sheet as RS
 from workmetrics.sources.feeds import Feeds, feed_path
-from workmetrics.sources.sinks import scratch_path, shared_dir, write_single_csv
+from workmetrics.sources.sinks import current_table, scratch_path, shared_dir, write_single_csv
 from workmetrics.streaming import activity_stream as ST
 
 RUN_ID_CONF = "spark.workmetrics.run_id"
@@ -54,7 +54,7 @@ def published(spark: SparkSession, df: DataFrame, table: str, layer: str = "fact
     """Publishes ``df`` as table ``table`` for this run and returns the stored rows."""
     root = warehouse(spark)
     _publish(df, root, table, run_id(spark), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), layer=layer)
-    return spark.read.parquet(os.path.join(root, "current", table))
+    return current_table(spark, os.path.join(root, "current", table))
 
 
 # Roster and activity ----------------------------------------------------------
@@ -539,39 +539,39 @@ def approx_handle_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def publish_run_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Publishes the monthly roster as current copy plus run history; returns the registry row."""
     roster = Build(spark, base).roster
-    return _publish(roster, scratch_path(spark, "publish"), "monthly_roster", run_id(spark),
+    return _publish(roster, warehouse(spark), "monthly_roster", run_id(spark),
                     dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), layer="dimensions")
 
 
-# Table name -> (driving feed, its date column, builder returning the table, the table's date column).
+#: Tables that can be rebuilt for a period: the driving feed and its date.
 REBUILDS = {
-    "adherent_slots": ("slot_schedule", lambda: F.col("date"), lambda b: b.adherent_slots, "date"),
-    "job_facts": ("queue_job", lambda: F.col("date"), lambda b: b.job_facts, "date"),
-    "quality_facts": ("evaluation", lambda: F.to_date("created_at"), lambda b: b.quality_facts, "date"),
-    "nps_facts": ("nps_response", lambda: F.col("case_closed_date"), lambda b: b.nps_facts, "date"),
+    "adherent_slots": ("slot_schedule", "date"),
+    "job_facts": ("queue_job", "date"),
+    "quality_facts": ("evaluation", "to_date(created_at)"),
+    "nps_facts": ("nps_response", "case_closed_date"),
 }
 
 
-def rebuild_table(spark: SparkSession, base: str, table: str, start: dt.date | str, end: dt.date | str | None = None) -> DataFrame:
-    """Rebuilds one table for [start, end]; a missing end is the newest date of its driving feed."""
-    feed, date_expr, builder, date_col = REBUILDS[table]
-    b = Build(spark, base)
-    if end is None:
-        end = resolve_period_end(getattr(b.feeds, feed), date_expr())
-    rows = builder(b).where(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    stored = published(spark, rows, f"rebuilt_{table}")
-    n = stored.count()
-    return spark.createDataFrame(
-        [(table, dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end)), n)],
-        "table_name STRING, period_start DATE, period_end DATE, row_count BIGINT",
-    )
+def rebuild_table(spark: SparkSession, base: str, table: str, start: dt.date, end: dt.date | None = None) -> DataFrame:
+    """Replaces the rows of [start, end] in a published fact table; a missing end is the newest date of its driving feed.
+
+    Rows outside the period stay as they are. Returns the period and its number of rows.
+    """
+    feed, date = REBUILDS[table]
+    end = end or resolve_period_end(getattr(Feeds(spark, base), feed), F.expr(date))
+    rows = getattr(Build(spark, base, start, end), table)
+    stored = published(spark, replace_period(spark, warehouse(spark), table, rows, start, end), table)
+    n = stored.where(F.col("date").between(F.lit(start), F.lit(end))).count()
+    return spark.createDataFrame([(table, start, end, n)], "table_name STRING, period_start DATE, period_end DATE, row_count BIGINT")
 
 
 def rebuild_to_latest(spark: SparkSession, base: str) -> DataFrame:
     """Rebuilds every slot, job, evaluation and NPS fact table from the first loaded day to the newest."""
     out = None
-    for table, (feed, date_expr, _, _) in REBUILDS.items():
-        start = getattr(Feeds(spark, base), feed).agg(F.min(date_expr())).first()[0]
+    for table, (feed, date) in REBUILDS.items():
+        start = getattr(Feeds(spark, base), feed).agg(F.min(F.expr(date))).first()[0]
+        if start is None:
+            raise ValueError(f"the driving feed is empty: {feed}")
         r = rebuild_table(spark, base, table, start)
         out = r if out is None else out.unionByName(r)
     return out
@@ -594,17 +594,18 @@ REFRESHED = (
 
 
 def refresh(b: Build, root: str) -> DataFrame:
-    """Publishes every table of a build under one run id and returns the registry."""
-    ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """Publishes every table of a build under one run id and returns the registry rows of the run."""
+    ts, written = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), None
     for layer, name, table in REFRESHED:
-        _publish(getattr(b, table), root, name, run_id(b.spark), ts, b.start, b.end, layer)
-    return b.spark.read.parquet(os.path.join(root, "registry"))
+        row = _publish(getattr(b, table), root, name, run_id(b.spark), ts, b.start, b.end, layer)
+        written = row if written is None else written.unionByName(row)
+    return written
 
 
 def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Builds and publishes every feed, fact, metric and composite in dependency order
     under one run id; returns the registry rows of the run."""
-    return refresh(Build(spark, base, materialize=True), scratch_path(spark, "refresh"))
+    return refresh(Build(spark, base, materialize=True), warehouse(spark))
 
 
 def period_metrics(
@@ -616,7 +617,7 @@ def period_metrics(
     content team's own rows.
     """
     b = Build(spark, base, start, end, materialize=True)
-    refresh(b, scratch_path(spark, "period"))
+    refresh(b, os.path.join(warehouse(spark), "periods", f"{start}_{end}"))
     tables = [b.adherence, b.handle_time_raw, b.sla_compliance, b.normalized_occupancy, b.shrinkage, b.quality, b.nps, b.csat, b.commendations]
     rows = tables[0]
     for table in tables[1:]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workmetrics.operators.dedup import latest_per_key
-from workmetrics.sources.sinks import append_registry, check_run_id, materialize, publish_current, publish_snapshot
+from workmetrics.sources.sinks import append_registry, check_run_id, current_table, materialize, publish_current, publish_snapshot
 
 
 def publish_run_snapshot(
@@ -31,17 +31,23 @@ def publish_run_snapshot(
     and rerunning the same run id rewrites the same history partition.
     """
     check_run_id(run_id)
-    spark = df.sparkSession
-    current = os.path.join(root, "current", table_name)
-    history = os.path.join(root, "history", table_name)
-    n = publish_current(df, current)
-    publish_snapshot(spark.read.parquet(current), history, run_id, run_ts)
+    stored = publish_current(df, os.path.join(root, "current", table_name))
+    publish_snapshot(stored, os.path.join(root, "history", table_name), run_id, run_ts)
     return append_registry(
-        spark, os.path.join(root, "registry"), run_id, run_ts, layer, table_name, f"history/{table_name}",
-        period_start, period_end, n, "ok", None,
+        df.sparkSession, os.path.join(root, "registry"), run_id, run_ts, layer, table_name, f"history/{table_name}",
+        period_start, period_end, stored.count(), "ok", None,
     )
 
 
+def replace_period(spark: SparkSession, root: str, table_name: str, rows: DataFrame, start: dt.date, end: dt.date, date_col: str = "date") -> DataFrame:
+    """The current table with the rows of [start, end] replaced, to be published as its next version."""
+    current = current_table(spark, os.path.join(root, "current", table_name))
+    if current is None:
+        return rows
+    rebuilt = F.coalesce(F.col(date_col).between(F.lit(start), F.lit(end)), F.lit(False))
+    return current.where(~rebuilt).unionByName(rows)
+
+
 def resolve_period_end(feed: DataFrame, date_expr: Column) -> dt.date:
     """The newest date in a driving feed; an empty feed is an error."""
     latest = feed.agg(F.max(date_expr).alias("d")).first()["d"]

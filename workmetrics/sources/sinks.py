@@ -1,6 +1,6 @@
 """Table sinks: current copies, run-tagged history, the run registry and CSV reports.
 
-Storage is plain Parquet. A current table is replaced whole; history is
+Storage is plain Parquet. A current table is replaced by a new version; history is
 partitioned by ``run_id`` and a rerun replaces only its own partition; the
 registry row is appended last, so a run without a registry row is known to
 be incomplete.
@@ -12,8 +12,11 @@ import datetime as dt
 import os
 import re
 import tempfile
+import time
 import uuid
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,20 +64,35 @@ def check_run_id(run_id: str) -> str:
     return run_id
 
 
-def publish_current(df: DataFrame, path: str, sort_by: list[str] | None = None) -> int:
-    """Replaces the whole current table and returns the number of rows written."""
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+def publish_current(df: DataFrame, path: str) -> DataFrame:
+    """Stores a whole table as its new current version and returns the stored rows.
 
+    A version is a folder of its own that later runs leave alone, so a result
+    stays readable while newer ones are published, and a table may be made from
+    its own current version. The row that names the version is appended last:
+    a run that stops earlier changes nothing.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(os.path.join(path, version))
+    spark.createDataFrame([(time.time_ns(), version)], "published BIGINT, version STRING").write.mode("append").parquet(os.path.join(path, "versions"))
+    return spark.read.parquet(os.path.join(path, version))
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest published version of a table, or None before the first."""
+    try:
+        versions = spark.read.parquet(os.path.join(path, "versions"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.parquet(os.path.join(path, versions.agg(F.max_by("version", "published")).first()[0]))
 
-def publish_snapshot(df: DataFrame, path: str, run_id: str, run_ts: dt.datetime) -> int:
+
+def publish_snapshot(df: DataFrame, path: str, run_id: str, run_ts: dt.datetime) -> None:
     """Appends rows tagged with the run; writing the same run id again replaces that run only."""
-    check_run_id(run_id)
-    tagged = df.withColumn("run_ts", F.lit(run_ts).cast("timestamp")).withColumn("run_id", F.lit(run_id))
-    part = os.path.join(path, f"run_id={run_id}")
-    tagged.drop("run_id").write.mode("overwrite").parquet(part)
-    return df.sparkSession.read.parquet(part).count()
+    folder = "run_id=" + quote(check_run_id(run_id), safe="")  # as Spark itself names partitions: a colon is no valid character everywhere
+    df.withColumn("run_ts", F.lit(run_ts).cast("timestamp")).write.mode("overwrite").parquet(os.path.join(path, folder))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
