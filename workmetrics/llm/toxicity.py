@@ -17,6 +17,8 @@ LENGTH = 5
 #: Letters in lower case stay, other ASCII characters become a space.
 _FOLD = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 _PART = 1 << 20
+#: Expressions that a worker holds before it adds them up.
+_HELD = 1 << 22
 _SLOTS = 1 << 22
 _DISCOUNT = 0.75
 #: Added to a mean evidence before its logarithm.
@@ -97,17 +99,27 @@ def train_toxicity(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[int | None, list[np.ndarray]] = {0: [], 1: [], None: []}
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found[label] += [np.unique(np.concatenate(parts)) for parts in [list(expressions(text, LENGTH + 1))] if parts]
-            for label, codes in found.items():
-                if codes:
-                    longer, n = np.unique(np.concatenate(codes), return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(longer & ((1 << 8 * LENGTH) - 1)), pa.array(longer >> 8 * LENGTH), pa.array(n * (label == 1)), pa.array(n * (label == 0))],
-                        ["code", "before", "toxic", "ordinary"],
-                    )
+        found: dict[int | None, list[np.ndarray]] = {0: [], 1: [], None: []}
+        held = 0
+        for row in (row for batch in batches for at in range(0, len(batch), 100) for row in batch.slice(at, 100).to_pylist()):
+            if parts := list(expressions(row["text"], LENGTH + 1)):
+                codes = np.unique(np.concatenate(parts))
+                found[row["label"]].append(codes)
+                held += len(codes)
+            if held > _HELD:
+                yield from counted(found)
+                held = 0
+        yield from counted(found)
+
+    def counted(found: dict[int | None, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for label, codes in found.items():
+            if codes:
+                longer, n = np.unique(np.concatenate(codes), return_counts=True)
+                codes.clear()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(longer & ((1 << 8 * LENGTH) - 1)), pa.array(longer >> 8 * LENGTH), pa.array(n * (label == 1)), pa.array(n * (label == 0))],
+                    ["code", "before", "toxic", "ordinary"],
+                )
 
     def contexts(part: int) -> Column:
         """The different bytes before an expression, of the 64 that share their two high bits."""
