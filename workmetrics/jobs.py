@@ -22,6 +22,7 @@ from workmetrics.plans import audit as AU
 from workmetrics.plans import benchmarks as BM
 from workmetrics.plans import composites as CO
 from workmetrics.plans import facts as FA
+from workmetrics.plans import investigations as IN
 from workmetrics.plans import metrics as ME
 from workmetrics.plans import reports as RE
 from workmetrics.plans import roster as RO
@@ -533,6 +534,41 @@ def approx_handle_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return RE.approx_handle_time_quantiles(Build(spark, base).job_facts)
 
 
+# Investigations ---------------------------------------------------------------
+
+
+def adherence_loss(spark: SparkSession, base: str) -> DataFrame:
+    """Where each agent's scheduled time went per month, by what their status said instead of connected."""
+    b = Build(spark, base)
+    f = b.feeds
+    activity = AC.activity_intervals(f.status_interval, f.status_change, f.roster_snapshot, keep=["interval_id"])
+    return IN.adherence_loss(IN.scored_slots(f.slot_schedule, b.roster, b.rules), activity)
+
+
+def metric_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Agent-days whose adherence changed after publication because status rows arrived late."""
+    b = Build(spark, base)
+    f = b.feeds
+    versions = AC.activity_intervals(
+        f.status_interval, f.status_change, f.roster_snapshot, keep=["ingested_at", "replaced_at"], versions=AC.dated_versions
+    )
+    return IN.metric_restatements(IN.scored_slots(f.slot_schedule, b.roster, b.rules), versions)
+
+
+def rule_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """What every approved exception rule touches, and how much of it no other rule does."""
+    b = Build(spark, base)
+    return IN.rule_coverage(b.feeds.slot_schedule, b.feeds.queue_job, b.job_facts, b.roster, b.rules)
+
+
+def agent_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Everything recorded about each agent's day in order, stored so that one day is found without reading the rest."""
+    f = Feeds(spark, base)
+    activity = AC.activity_intervals(f.status_interval, f.status_change, f.roster_snapshot, keep=["interval_id"])
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return published(spark, IN.agent_timeline(f.slot_schedule, activity, f.queue_job, f.offqueue_job, f.case_assignment, files), "agent_timeline")
+
+
 # Publishing and refresh -------------------------------------------------------
 
 

@@ -47,9 +47,10 @@ def typed_rules(raw: DataFrame, kinds: Sequence[str] | None = None, approved_onl
     """Approved rules with parsed dates, minutes and normalised scope fields.
 
     Exact repeated rows count once. Unparsable dates or times become NULL, so
-    such a rule matches nothing.
+    such a rule matches nothing. A sheet of a checked size is typed in one task,
+    so that grouping and de-duplicating it needs no shuffle.
     """
-    df = raw.dropDuplicates()
+    df = (raw.coalesce(1) if rule_rows(raw) <= RULE_BROADCAST_LIMIT else raw).dropDuplicates()
     if approved_only:
         df = df.where(is_approved("approved"))
     if kinds is not None:
@@ -184,26 +185,3 @@ def flag_matching(facts: DataFrame, rules: DataFrame, cond: Column, flag: str, d
     miss = f.join(side, cond, "left_anti").withColumn(flag, F.lit(False))
     out = hit.unionByName(miss)
     return out.drop("_rule_month") if extra else out
-
-
-def last_matching_value(
-    facts: DataFrame,
-    rules: DataFrame,
-    cond: Column,
-    row_key: Sequence[str],
-    value: str,
-    out: str,
-    date: str = "date",
-) -> DataFrame:
-    """Adds ``out``: the ``value`` of the matching rule with the largest rule_id (NULL if none).
-
-    Only matched rows are aggregated; the result is joined back on the
-    fact's unique ``row_key``.
-    """
-    pairs = matching_pairs(facts.select(*dict.fromkeys([*row_key, *_cond_cols(facts)])), rules, cond, date)
-    winners = pairs.groupBy(*row_key).agg(F.max_by(F.col(value), F.col("rule_id")).alias(out))
-    return facts.join(winners, list(row_key), "left")
-
-
-def _cond_cols(facts: DataFrame) -> list[str]:
-    return [c for c in ("agent", "lead", "squad", "team", "date", "minute_of_day") if c in facts.columns]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workmetrics import policy
@@ -28,6 +29,16 @@ def latest_interval_versions(intervals: DataFrame) -> DataFrame:
     )
 
 
+def dated_versions(intervals: DataFrame) -> DataFrame:
+    """Every version of each interval, with ``replaced_at``: when one that ranks higher arrived, or NULL.
+
+    The version that counted at a moment had arrived by then and was not yet replaced.
+    """
+    higher = Window.partitionBy("actor_id", "event_ts").orderBy(F.col("next_event_ts").desc_nulls_last(), F.col("interval_id").desc())
+    arrived = F.min("ingested_at").over(higher.rowsBetween(Window.unboundedPreceding, -1))
+    return intervals.dropDuplicates().withColumn("replaced_at", arrived)
+
+
 def activity_intervals(
     intervals: DataFrame,
     changes: DataFrame,
@@ -35,7 +46,8 @@ def activity_intervals(
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
     history_days: int = policy.STATUS_HISTORY_DAYS,
-    keep_id: bool = False,
+    keep: Sequence[str] = (),
+    versions: Callable[[DataFrame], DataFrame] = latest_interval_versions,
 ) -> DataFrame:
     """The period's activity intervals keyed by agent, with missing statuses filled.
 
@@ -43,13 +55,15 @@ def activity_intervals(
     no period the whole log is used and the status history is not cut. A
     NULL raw status takes the latest earlier status change of the same login
     (an as-of join); changes older than ``end - history_days`` are ignored.
+    ``versions`` chooses among versions of an interval; ``keep`` names further columns to return.
     """
     # Copies share an interval_id, so the latest-version choice below also removes them.
     # An interval without a start has no place on the timeline. Stated on the
     # epoch start that consumers join on, so the branches below share one
     # de-duplication shuffle.
+    read = ["interval_id", "actor_id", "event_ts", "next_event_ts", "raw_status", "channel", "active_jobs"]
     iv = intervals.where(F.unix_seconds("event_ts").isNotNull()).select(
-        "interval_id", "actor_id", "event_ts", "next_event_ts", "raw_status", "channel", "active_jobs"
+        *dict.fromkeys([*read, *(c for c in keep if c in intervals.columns)])
     )
     hist = changes.select("actor_id", "changed_at", "change_id", norm("status").alias("status"))
     if start is not None and end is not None:
@@ -60,7 +74,7 @@ def activity_intervals(
         cut = F.date_sub(F.lit(end).cast("date"), history_days).cast("timestamp")
         hist = hist.where(F.col("changed_at") >= cut)
     raw_nulls = iv.where(F.col("raw_status").isNull())
-    iv = latest_interval_versions(iv)
+    iv = versions(iv)
     logins = actor_agents(snapshots)
     iv = iv.join(logins, "actor_id", "inner")
 
@@ -90,7 +104,7 @@ def activity_intervals(
         "status",
         "channel",
         "active_jobs",
-        *(["interval_id"] if keep_id else []),
+        *keep,
     )
 
 

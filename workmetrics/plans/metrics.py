@@ -3,45 +3,33 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workmetrics import policy
-from workmetrics.functions.dates import lit_date, minute_of_day
+from workmetrics.functions.dates import lit_date
 from workmetrics.functions.keys import norm, normalize_queue
 from workmetrics.operators import rules as R
 from workmetrics.operators.grains import aggregate_by_grain, distinct_by_grain, ratio_by_grain, ratio_value, to_metric
+from workmetrics.operators.rule_index import any_rule, last_rule_value, with_rules
 from workmetrics.plans.facts import FACT_DIMS, shrinkage_flags
 from workmetrics.schemas import METRIC_COLUMNS
 
-SLOT_KEY = ("agent", "date", "slot_time")
-
-
 def slot_minute(slot_time: str = "slot_time") -> Column:
     """Minute of day of an HH:mm:ss slot time."""
     t = F.col(slot_time)
     return F.substring(t, 1, 2).cast("int") * 60 + F.substring(t, 4, 2).cast("int")
 
 
-def relabel_slots(facts: DataFrame, rules: DataFrame, label: str = "activity_label") -> DataFrame:
-    """Applies approved relabel rules: the matching rule with the largest rule_id sets the label."""
-    relabels = R.typed_rules(rules, ["relabel"])
-    f = facts.withColumn("minute_of_day", slot_minute())
-    out = R.last_matching_value(
-        f, relabels, R.rule_condition(minute="minute_of_day"), list(SLOT_KEY), "r_new_label", "_new_label"
-    )
-    return out.withColumn(label, F.coalesce(F.col("_new_label"), F.col(label))).drop("_new_label", "minute_of_day")
+SLOT_RULES = ("relabel", "exclude_window", "waive_shrinkage")
 
 
-def exclude_slot_windows(facts: DataFrame, rules: DataFrame, skip_notes: tuple[str, ...] = ()) -> DataFrame:
-    """Drops slots covered by approved exclusion windows (optionally ignoring rules with given notes)."""
-    windows = R.typed_rules(rules, ["exclude_window"])
-    if skip_notes:
-        windows = windows.where(~F.coalesce(norm("r_note").isin(*skip_notes), F.lit(False)))
-    f = facts.withColumn("minute_of_day", slot_minute())
-    return R.drop_matching(f, windows, R.rule_condition(minute="minute_of_day")).drop("minute_of_day")
+def with_slot_rules(facts: DataFrame, rules: DataFrame, kinds: Sequence[str] = SLOT_RULES) -> DataFrame:
+    """Slots with the approved rules that cover them, relabelled by the relabel rule with the largest rule_id."""
+    found = with_rules(facts, R.typed_rules(rules, kinds), minute=slot_minute())
+    return found.withColumn("activity_label", F.coalesce(last_rule_value("relabel", "r_new_label"), "activity_label"))
 
 
 def productive(label: str = "activity_label") -> Column:
@@ -49,9 +37,15 @@ def productive(label: str = "activity_label") -> Column:
     return c.isNull() | ~c.isin(*policy.NON_PRODUCTIVE_LABELS)
 
 
+def productive_slots(facts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Slots with a productive label once relabelled, without those in an exclusion window."""
+    found = with_slot_rules(facts, rules, ("relabel", "exclude_window"))
+    return found.where(productive() & ~any_rule("exclude_window")).drop("rules")
+
+
 def adjusted_adherent_slots(adherent: DataFrame, rules: DataFrame) -> DataFrame:
     """Productive adherent slots after approved relabel and exclusion rules."""
-    return exclude_slot_windows(relabel_slots(adherent, rules), rules).where(productive())
+    return productive_slots(adherent, rules)
 
 
 def adherence(adherent: DataFrame, rules: DataFrame) -> DataFrame:
@@ -66,35 +60,36 @@ def adherence(adherent: DataFrame, rules: DataFrame) -> DataFrame:
 def apply_job_rules(jobs: DataFrame, rules: DataFrame) -> DataFrame:
     """Drops jobs matched by approved exclusion windows (job date and start time),
     queue lists (exact normalised queue) and job texts (substring of key|type)."""
-    f = jobs.withColumn("minute_of_day", F.hour("start_time") * 60 + F.minute("start_time"))
-    windows = R.typed_rules(rules, ["exclude_window"])
-    f = R.drop_matching(f, windows, R.rule_condition(minute="minute_of_day"))
-    f = exclude_queues(f, rules)
-    f = exclude_job_text(f, rules)
-    return f.drop("minute_of_day")
+    kinds = ("exclude_window", "exclude_queue", "exclude_job_text")
+    minute = F.hour("start_time") * 60 + F.minute("start_time")
+    found = with_rules(jobs, R.typed_rules(rules, kinds), minute=minute, any_time=kinds[1:])
+    dropped = any_rule("exclude_window") | any_rule("exclude_queue", lists_queue) | any_rule("exclude_job_text", names_job)
+    return found.where(~dropped).drop("rules")
+
 
+def lists_queue(rule: Column) -> Column:
+    """Whether a rule's list of queues has the row's queue; both are normalised, and blank entries match nothing."""
+    queues = F.transform(F.split(rule["r_queues"], "\n"), normalize_queue)
+    queue = normalize_queue(F.col("queue"))
+    return (queue != "") & F.array_contains(queues, queue)
 
-def queue_rule_entries(rules: DataFrame) -> DataFrame:
-    """Approved queue rules, one row per normalised, non-blank queue entry."""
-    qr = R.typed_rules(rules, ["exclude_queue"])
-    return qr.withColumn("_rq", F.explode(F.split(F.coalesce("r_queues", F.lit("")), "\n"))).withColumn(
-        "_rq", normalize_queue("_rq")
-    ).where(F.col("_rq") != "")
 
+def names_job(rule: Column) -> Column:
+    """Whether 'job_key|job_type' contains a rule's text, in any case; blank text matches nothing."""
+    text = F.lower(F.concat_ws("|", "job_key", "job_type"))
+    return (F.trim(rule["r_job_text"]) != "") & F.contains(text, F.lower(rule["r_job_text"]))
 
-def exclude_queues(jobs: DataFrame, rules: DataFrame, queue: str = "queue") -> DataFrame:
+
+def exclude_queues(jobs: DataFrame, rules: DataFrame) -> DataFrame:
     """Drops jobs whose normalised queue equals an entry of a matching queue rule."""
-    entries = queue_rule_entries(rules)
-    cond = R.rule_condition() & (normalize_queue(F.col(queue)) == F.col("_rq"))
-    return R.drop_matching(jobs, entries, cond)
+    found = with_rules(jobs, R.typed_rules(rules, ["exclude_queue"]))
+    return found.where(~any_rule("exclude_queue", lists_queue)).drop("rules")
 
 
 def exclude_job_text(jobs: DataFrame, rules: DataFrame) -> DataFrame:
     """Drops jobs whose 'job_key|job_type' contains a matching rule's text (case-insensitive)."""
-    jr = R.typed_rules(rules, ["exclude_job_text"]).where(F.trim("r_job_text") != "")
-    text = F.lower(F.concat_ws("|", F.col("job_key"), F.col("job_type")))
-    cond = R.rule_condition() & F.coalesce(text.contains(F.lower(F.col("r_job_text"))), F.lit(False))
-    return R.drop_matching(jobs, jr, cond)
+    found = with_rules(jobs, R.typed_rules(rules, ["exclude_job_text"]))
+    return found.where(~any_rule("exclude_job_text", names_job)).drop("rules")
 
 
 def month_index(d: Column) -> Column:
@@ -140,8 +135,8 @@ def scored_jobs(finished: DataFrame) -> DataFrame:
 
 def suppress_contribution(facts: DataFrame, rules: DataFrame) -> DataFrame:
     """Removes agent-days named by approved suppress_contribution rules (after benchmarks)."""
-    sup = R.typed_rules(rules, ["suppress_contribution"])
-    return R.drop_matching(facts, sup, R.rule_condition())
+    found = with_rules(facts, R.typed_rules(rules, ["suppress_contribution"]))
+    return found.where(~any_rule("suppress_contribution")).drop("rules")
 
 
 def handle_time_raw(job_facts: DataFrame, rules: DataFrame, chosen: Callable[[DataFrame], DataFrame] = lambda jobs: jobs) -> DataFrame:
@@ -248,7 +243,7 @@ def sla_compliance_partial(sla_facts: DataFrame) -> DataFrame:
 def adjusted_occupied_slots(occupied: DataFrame, rules: DataFrame, from_date: dt.date = policy.OCCUPANCY_FROM) -> DataFrame:
     """Productive occupied slots from ``from_date`` after approved relabel and exclusion rules."""
     base = occupied.where(F.col("date") >= lit_date(from_date))
-    return exclude_slot_windows(relabel_slots(base, rules), rules).where(productive())
+    return productive_slots(base, rules)
 
 
 def _bench_shift() -> tuple[Column, Column]:
@@ -310,17 +305,12 @@ def normalized_occupancy(occupied: DataFrame, rules: DataFrame, chosen: Callable
 def adjusted_shrinkage_slots(shrink: DataFrame, rules: DataFrame) -> DataFrame:
     """Shrinkage slots after relabel (flags re-derived), exclusions (not system outages)
     and waivers (flags zeroed, slot kept), without lunch and non-required labels."""
-    relabelled = relabel_slots(shrink, rules)
-    s, c, u = shrinkage_flags(F.col("activity_label"), F.col("date"))
-    relabelled = relabelled.withColumn("shrinkage_flag", s).withColumn("controllable_flag", c).withColumn(
-        "uncontrollable_flag", u
-    )
-    kept = exclude_slot_windows(relabelled, rules, skip_notes=("system outage",))
-    waivers = R.typed_rules(rules, ["waive_shrinkage"])
-    f = R.flag_matching(kept.withColumn("minute_of_day", slot_minute()), waivers, R.rule_condition(minute="minute_of_day"), "_waived")
-    for flag in ("shrinkage_flag", "controllable_flag", "uncontrollable_flag"):
-        f = f.withColumn(flag, F.when(F.col("_waived"), F.lit(0)).otherwise(F.col(flag)))
-    f = f.drop("_waived", "minute_of_day")
+    found = with_slot_rules(shrink, rules)
+    f = found.where(~any_rule("exclude_window", lambda rule: ~norm(rule["r_note"]).eqNullSafe("system outage"))).withColumn("_waived", any_rule("waive_shrinkage"))
+    flags = shrinkage_flags(F.col("activity_label"), F.col("date"))
+    for name, flag in zip(("shrinkage_flag", "controllable_flag", "uncontrollable_flag"), flags):
+        f = f.withColumn(name, F.when(F.col("_waived"), F.lit(0)).otherwise(flag))
+    f = f.drop("_waived", "rules")
     label = F.col("activity_label")
     invalid_from = lit_date(policy.SHRINKAGE_INVALID_FROM)
     drop = (
