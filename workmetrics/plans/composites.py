@@ -24,6 +24,7 @@ from workmetrics.functions.scores import (
     shrinkage_score,
     targets_met_score,
 )
+from workmetrics.operators.ranking import ranged_tiles
 from workmetrics.operators import rules as R
 from workmetrics.operators.dedup import latest_per_key
 from workmetrics.operators.grains import aggregate_by_grain, ratio_value, to_metric
@@ -342,13 +343,13 @@ def metric_quartiles(metrics: Mapping[str, DataFrame]) -> DataFrame:
     asc = F.col("metric") == "handle_time"
     order_val = F.when(asc, F.col("metric_value")).otherwise(-F.col("metric_value"))
     u = u.withColumn("_ord", order_val)
-    general = Window.partitionBy("metric", "date_reference").orderBy(F.col("_ord").asc_nulls_last(), F.col("agent"))
+    best_first = [F.col("_ord").asc_nulls_last(), F.col("agent").asc()]
     team_t = norm("team")
     sub = F.when(team_t == "fraud", F.col("district")).when(team_t == "content", F.col("lead"))
-    team_w = Window.partitionBy("metric", "date_reference", "squad", "_sub").orderBy(
-        F.col("_ord").asc_nulls_last(), F.col("agent")
+    team_w = Window.partitionBy("metric", "date_reference", "squad", "_sub").orderBy(*best_first)
+    g = ranged_tiles(u, ["metric", "date_reference"], best_first, 4, "quartile").select(
+        "agent", "metric", "date_reference", F.lit("general").alias("scope"), "quartile"
     )
-    g = u.select("agent", "metric", "date_reference", F.lit("general").alias("scope"), F.ntile(4).over(general).alias("quartile"))
     t = u.withColumn("_sub", sub).select(
         "agent", "metric", "date_reference", F.lit("team").alias("scope"), F.ntile(4).over(team_w).alias("quartile")
     )
