@@ -36,3 +36,11 @@ def test_stored_build_equals_lazy_build(spark, request, which):
             a.unpersist()
             b.unpersist()
     assert stored._stored
+
+
+def test_stored_tables_share_one_copy_of_the_schedule(spark, sf001):
+    """Tables made from the schedule read its stored distinct rows instead of removing repeated rows again."""
+    build = Build(spark, sf001, materialize=True)
+    for name in ("adherent_slots", "shrinkage_slots"):
+        files = getattr(build, name).inputFiles()
+        assert any("/stored-" in f for f in files) and not any("slot_schedule" in f for f in files)

@@ -76,6 +76,19 @@ def test_rules_are_joined_by_name(spark, sf001):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_rows_without_a_rule_on_their_day_meet_none(spark):
+    """Rules for everyone are listed by day, so a row is not compared with those of other days."""
+    blank = dict.fromkeys(("agent", "lead", "squad", "team"))
+    sheet = [
+        {"rule_id": i, "rule_kind": "relabel", "approved": "yes", "scope": "everyone", **blank, "date_from": day, "date_to": day, "time_from": "00:00", "time_to": "23:59"}
+        for i, day in enumerate(["2026-01-01", "2026-01-02", "2026-01-02"])
+    ]
+    rules = R.typed_rules(spark.createDataFrame(sheet, FEED_SCHEMAS["adjustment_rule"]))
+    facts = spark.createDataFrame([(d, None, None, None, None, dt.date(2026, 1, d), 0) for d in (1, 2, 3)], FACTS)
+    near = RI._with_shared(facts, rules, "date").select("id", F.coalesce(F.size("_shared_rules"), F.lit(0)))
+    assert dict(map(tuple, near.collect())) == {1: 1, 2: 2, 3: 0}
+
+
 def test_one_day_of_a_timeline_is_in_few_files(spark, tmp_path):
     start = 1_767_225_600  # 2026-01-01
     slots = spark.range(20_000).select(
