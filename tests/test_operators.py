@@ -12,7 +12,7 @@ from workmetrics.functions.dates import bucket_start, night_shift_date, time_of_
 from workmetrics.functions.keys import agent_key, normalize_queue, spanish_month_start, ticket_from_text
 from workmetrics.operators import rules as R
 from workmetrics.operators.grains import ratio_by_grain
-from workmetrics.operators.intervals import asof_fill, merged_coverage, overlap_sum, sessions
+from workmetrics.operators.intervals import asof_fill, merged_coverage, overlap_sum, sessions, with_overlap
 
 
 def _overlap(spark, intervals, touching=True):
@@ -71,6 +71,39 @@ def test_binned_overlap_equals_naive_join(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("touching,span", [(True, 86_400), (False, 86_400), (True, 1800), (True, 5000)])
+def test_overlap_of_slots_summed_and_merged_equals_brute_force(spark, touching, span):
+    rnd = random.Random(5)
+    slots = [(i, "a" if i % 3 else "b", i // 2 * 1800 + rnd.choice([0, 700])) for i in range(100)]
+    ivs = [("c", 0, 9000), ("a", 5000, 4000), ("a", None, 4000), ("a", 4000, None)]
+    ivs.append(("b", 20_000, 90_000))
+    for _ in range(60):
+        s = rnd.randrange(-3600, 100_000)
+        ivs.append((rnd.choice("ab"), s, s + rnd.choice([0, 1, 59, 600, 1800, 3601])))
+    sdf = spark.createDataFrame(slots, "slot INT, agent STRING, s BIGINT")
+    idf = spark.createDataFrame(ivs, "agent STRING, is BIGINT, ie BIGINT")
+    summed = with_overlap(sdf, idf, ["agent"], "s", 1800, ("is", "ie"), touching, span=span).collect()
+    covered = with_overlap(sdf, idf.unionByName(idf), ["agent"], "s", 1800, ("is", "ie"), merged=True, span=span).collect()
+    want, union = {}, {}
+    for slot, agent, s in slots:
+        near = [(a, b) for ia, a, b in ivs if ia == agent and None not in (a, b) and b >= a and a < s + 1800 and (b >= s if touching else b > s)]
+        want[slot] = (sum(max(0, min(b, s + 1800) - max(a, s)) for a, b in near), len(near))
+        union[slot] = len({t for a, b in near for t in range(max(a, s), min(b, s + 1800))})
+    assert len(summed) == len(covered) == len(slots) and 0 < sum(n == 0 for _, n in want.values()) < len(slots)
+    assert {r.slot: (r.overlap_seconds, r.matches) for r in summed} == want
+    assert {r.slot: r.overlap_seconds for r in covered} == union
+
+
+def test_overlap_of_slots_shuffles_each_side_once(spark):
+    """Merging intervals and summing per slot use the join's partitions."""
+    slots = spark.range(100).select("id", F.lit("a").alias("agent"), (F.col("id") * 1800).alias("s"))
+    intervals = slots.select("agent", F.col("s").alias("is"), (F.col("s") + 60).alias("ie"))
+    for merged in (False, True):
+        joined = with_overlap(slots.hint("merge"), intervals, ["agent"], "s", 1800, ("is", "ie"), merged=merged)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_asof_fill_equals_brute_force(spark):
     rnd = random.Random(3)
     base = dt.datetime(2026, 1, 1)
