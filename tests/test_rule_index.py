@@ -89,6 +89,19 @@ def test_rows_without_a_rule_on_their_day_meet_none(spark):
     assert dict(map(tuple, near.collect())) == {1: 1, 2: 2, 3: 0}
 
 
+def test_rows_meet_only_rules_of_their_agent_and_day(spark):
+    """Rules for one agent are listed by day too; a long-lasting one is listed by name."""
+    sheet = [
+        {"rule_id": i, "rule_kind": "relabel", "approved": "yes", "scope": "agent", "agent": "ana", "date_from": first, "date_to": last, "time_from": "00:00", "time_to": "23:59"}
+        for i, (first, last) in enumerate([("2026-01-01", "2026-01-01"), ("2026-01-02", "2026-01-03"), ("2026-01-03", "2027-01-03")])
+    ]
+    rules = R.typed_rules(spark.createDataFrame(sheet, FEED_SCHEMAS["adjustment_rule"]))
+    facts = spark.createDataFrame([(d, "ana", None, None, None, dt.date(2026, 1, d), 0) for d in (1, 2, 3)], FACTS)
+    none = F.lit(None).cast(rules.select(RI._listed(rules)).schema[0].dataType)
+    near = RI._with_own(facts.withColumn("_near", none), rules, "agent", "agent", "date").select("id", F.size("_near"))
+    assert dict(map(tuple, near.collect())) == {1: 2, 2: 2, 3: 2}
+
+
 def test_one_day_of_a_timeline_is_in_few_files(spark, tmp_path):
     start = 1_767_225_600  # 2026-01-01
     slots = spark.range(20_000).select(
